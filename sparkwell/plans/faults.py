@@ -241,6 +241,10 @@ GROUP BY 1
 
 FAULT_VEHICLE_DAYS_SQL = "SELECT vin, dt, count(*) AS times FROM faults GROUP BY vin, dt"
 
+FAULT_STREAM_DAILY_COUNTS_SQL = """
+SELECT dt, count(*) AS faults, count(DISTINCT vin) AS vehicles FROM faults GROUP BY dt
+"""
+
 FAULT_VEHICLE_DAY_PAGE_SQL = """
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY times DESC, dt DESC, vin ASC) - 1 AS row_index, vin, dt, times
