@@ -92,6 +92,19 @@ def recode_from(target: str, source: str, mapping: dict[str, str]) -> Column:
     return F.coalesce(F.try_element_at(lookup, F.col(source)), F.col(target))
 
 
+# Code columns of the CSV variant of the patient sheet and the column each one sets.
+# The export names them SEX, FHx and DIED; Spark resolves names case-insensitively, so
+# SEX would clash with sex and the code columns are read under these names instead.
+CODE_COLUMNS = {"sex_code": "sex", "fhx_code": "family_history_crc", "died_code": "death_status"}
+
+
+def recode_code_columns(df: DataFrame) -> DataFrame:
+    """Set sex, family history and death status from the separate raw code columns of
+    the CSV variant of the sheet; where a code has no mapping the existing value is kept."""
+    return df.withColumns({target: recode_from(target, code, RECODES[target])
+                           for code, target in CODE_COLUMNS.items()})
+
+
 def outcome_tags(outcome_lists: DataFrame) -> DataFrame:
     """Per listed patient: best cancer label (highest priority, then smallest label) and
     whether the patient is on the cancer-death list. One aggregation, combined map-side."""

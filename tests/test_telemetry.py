@@ -122,3 +122,12 @@ def test_kpi_upsert_batches_in_any_order(spark, sf_dir, tmp_path):
     K.upsert_loads(spark, root, early, 2)
     again = K.upsert_loads(spark, root, early, 3)
     check_against_sql(again, K.KPI_UPSERT_SQL, sf_dir)
+
+
+def test_refresh_jobs_write_every_output(spark, sf_dir):
+    from sparkwell.plans import refresh
+    tel = {r.output: r.rows for r in refresh.telemetry_daily_refresh(spark, sf_dir).collect()}
+    assert {"kpi_cards", "fault_traces", "damper_forces", "fault_trend_weekly"} <= tel.keys()
+    assert tel["kpi_cards"] == 3 and tel["damper_forces"] > 0
+    rep = {r.output: r.rows for r in refresh.trip_report_refresh(spark, sf_dir).collect()}
+    assert rep["trips_clean"] + rep["trips_rejected"] == spark.read.parquet(f"{sf_dir}/trips.parquet").count()
