@@ -25,12 +25,19 @@ _LOCAL_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
 def parse_local_timestamp(c: ColumnOrName) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; anything else gives null."""
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; anything else gives null.
+
+    One pattern test guards the shape; the fields are then fixed substrings, and an
+    impossible date or time (such as February 30) gives null, not an error.
+    """
     c = _col(c)
-    part = [F.regexp_extract(c, _LOCAL_TS_PATTERN, i).try_cast("int") for i in range(1, 7)]
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
     return F.when(
         c.rlike(_LOCAL_TS_PATTERN),
-        F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
+        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
+                                 field(18, 2)),
     )
 
 

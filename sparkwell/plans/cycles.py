@@ -8,7 +8,7 @@ when the padded window, with a small slack, encloses the fault's span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwell.functions import local_to_epoch
@@ -48,6 +48,26 @@ def cycle_windows(cycles: DataFrame, start=None, end=None, vins=None, pad_s: int
                      "dt")
 
 
+def overlaps(cycles: DataFrame) -> DataFrame:
+    """Deduplicated closed cycles that share time with another cycle of the same vehicle
+    and day, flagged by whether the other one starts earlier or later.
+
+    One ordered sweep per vehicle-day: a cycle overlaps an earlier one when it starts
+    before the furthest end seen so far, and a later one when the next cycle starts
+    before it ends. The window runs over one vehicle-day's cycles, a number bounded by
+    how often a vehicle can wake in a day.
+    """
+    closed = dedup_cycles(cycles).filter(F.col("end_time").isNotNull())
+    by_start = Window.partitionBy("vin", "dt").orderBy("start_time")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = (closed.withColumn("overlaps_earlier",
+                                 F.coalesce(F.col("start_time") < F.max("end_time").over(before), F.lit(False)))
+                     .withColumn("overlaps_later",
+                                 F.coalesce(F.lead("start_time").over(by_start) < F.col("end_time"), F.lit(False))))
+    return (flagged.filter(F.col("overlaps_earlier") | F.col("overlaps_later"))
+                   .select("seq", "vin", "dt", "start_time", "end_time", "overlaps_earlier", "overlaps_later"))
+
+
 def awake_time(cycles: DataFrame) -> DataFrame:
     """Per vehicle and day: cycles, open cycles and total awake seconds of closed cycles."""
     closed_s = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
@@ -113,6 +133,10 @@ def cycle_windows_job(spark: SparkSession, tables_dir: str, start=None, end=None
     return cycle_windows(read_or_empty(spark, tables_dir, "cycles"), start, end, vins)
 
 
+def cycle_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return overlaps(read_table(spark, tables_dir, "cycles"))
+
+
 def vehicle_awake_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return awake_time(read_table(spark, tables_dir, "cycles"))
 
@@ -169,3 +193,17 @@ SELECT dt, count(*) AS faults, count(cycle_arouse_time) AS matched,
        count(cycle_arouse_time) / count(*) AS share
 FROM ({FAULT_CYCLES_SQL}) GROUP BY dt
 """
+
+CYCLE_OVERLAPS_SQL = f"""
+WITH d AS (SELECT * FROM ({CYCLE_DEDUP_SQL}) WHERE end_time IS NOT NULL),
+f AS (
+  SELECT d.*,
+         EXISTS (SELECT 1 FROM d o WHERE o.vin = d.vin AND o.dt = d.dt AND o.start_time < d.start_time
+                 AND o.end_time > d.start_time) AS overlaps_earlier,
+         EXISTS (SELECT 1 FROM d o WHERE o.vin = d.vin AND o.dt = d.dt AND o.start_time > d.start_time
+                 AND o.start_time < d.end_time) AS overlaps_later
+  FROM d
+)
+SELECT seq, vin, dt, start_time, end_time, overlaps_earlier, overlaps_later FROM f
+WHERE overlaps_earlier OR overlaps_later
+"""

@@ -131,3 +131,10 @@ def test_refresh_jobs_write_every_output(spark, sf_dir):
     assert tel["kpi_cards"] == 3 and tel["damper_forces"] > 0
     rep = {r.output: r.rows for r in refresh.trip_report_refresh(spark, sf_dir).collect()}
     assert rep["trips_clean"] + rep["trips_rejected"] == spark.read.parquet(f"{sf_dir}/trips.parquet").count()
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_added_quality_reports_match_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    check_against_sql(S.signal_gaps(spark, d), S.SIGNAL_GAPS_SQL, d)
+    check_against_sql(C.cycle_overlaps(spark, d), C.CYCLE_OVERLAPS_SQL, d)
