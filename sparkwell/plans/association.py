@@ -124,10 +124,12 @@ def model_summary(cells: DataFrame) -> DataFrame:
 
 
 def _models_side_by_side(cells: DataFrame) -> DataFrame:
+    """One row with the saturated (``f_``) and additive (``r_``) model statistics."""
     s = model_summary(cells)
-    full = s.filter("model = 'saturated'").select(*[F.col(c).alias(f"f_{c}") for c in s.columns])
-    red = s.filter("model = 'additive'").select(*[F.col(c).alias(f"r_{c}") for c in s.columns])
-    return full.crossJoin(red)
+    stats = [c for c in s.columns if c != "model"]
+    pick = [F.max(F.when(F.col("model") == m, F.col(c))).alias(f"{p}_{c}")
+            for m, p in (("saturated", "f"), ("additive", "r")) for c in stats]
+    return s.agg(*pick)
 
 
 def drop_terms(cells: DataFrame) -> DataFrame:
