@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwell.operators.interpolation import curve_segments, grid_cells, with_bilinear, with_linear
+from sparkwell.plans.faults import in_date_range
 from sparkwell.sources.tables import read_table
 
 # Corners in report order, with their axle and sample column suffix.
@@ -136,8 +137,16 @@ def damper_grid_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_grid(read_table(spark, tables_dir, "damper_grid"))
 
 
-def damper_forces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _forces(spark, tables_dir)
+def damper_forces(spark: SparkSession, tables_dir: str, vins=None, start=None, end=None,
+                  corners=None) -> DataFrame:
+    """Forces of the chosen vehicles, days (inclusive) and corners (default: all)."""
+    samples = in_date_range(read_table(spark, tables_dir, "damper_samples"), start, end)
+    if vins is not None:
+        samples = samples.filter(F.col("vin").isin(list(vins)))
+    out = forces(samples, read_table(spark, tables_dir, "damper_grid"))
+    if corners is not None:
+        out = out.filter(F.col("corner").isin(list(corners)))
+    return out
 
 
 def damper_force_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,15 @@ FROM hist
 KPI_UPSERT_SQL = """
 SELECT * FROM kpi_daily QUALIFY row_number() OVER (PARTITION BY dt ORDER BY load_ts DESC) = 1
 """
+
+KPI_CARDS_SQL = _LATEST_KPI_CTE + """
+, last AS (SELECT max(dt) AS dt FROM hist)
+SELECT h.metric, h.dt, h.value, h.previous_value, h.value - h.previous_value AS change,
+       CASE WHEN h.value IS NOT NULL THEN format('{:.2f}', h.value * 100) || '%' END AS value_text,
+       CASE WHEN h.value - h.previous_value IS NOT NULL
+            THEN format('{:.2f}', (h.value - h.previous_value) * 100) || '%' END AS change_text,
+       CASE WHEN h.value - h.previous_value >= 0 THEN '🔺' || format('{:.2f}', abs(h.value - h.previous_value) * 100) || '%'
+            WHEN h.value - h.previous_value < 0 THEN '🔻' || format('{:.2f}', abs(h.value - h.previous_value) * 100) || '%'
+       END AS trend
+FROM hist h JOIN last USING (dt)
+"""

@@ -24,3 +24,20 @@ def export_csv(indexed: DataFrame, path: str, index_col: str = "row_index") -> s
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
     return path
+
+
+def read_csv(spark, path: str, schema: str, null_value: str = "NA", header: bool = True):
+    """Read CSV files with a header into the declared ``schema``.
+
+    ``null_value`` is the text that stands for a missing cell ('NA' in files written by
+    R); an empty field is also read as null. Types are never inferred, so a column's
+    type does not depend on which rows happen to be sampled.
+    """
+    return (spark.read.schema(schema)
+                 .option("header", header)
+                 .option("nullValue", null_value)
+                 .option("emptyValue", None)
+                 .option("mode", "PERMISSIVE")
+                 .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+                 .option("dateFormat", "yyyy-MM-dd")
+                 .csv(path))

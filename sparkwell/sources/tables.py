@@ -77,3 +77,13 @@ def read_or_empty(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schema_of(name))
+
+
+def register_views(spark: SparkSession, tables_dir: str, names=None) -> list[str]:
+    """Register the tables of ``tables_dir`` as temporary views under their names, so
+    that analysts can query them with ``spark.sql(text, args={...})`` and bound
+    parameters instead of values spliced into the SQL text."""
+    names = list(names) if names is not None else list(SCHEMAS)
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return names

@@ -42,8 +42,7 @@ def sf_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

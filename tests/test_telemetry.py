@@ -19,6 +19,7 @@ JOBS_WITH_SQL = [
     (FA.daily_fault_details_export, FA.DAILY_FAULT_DETAILS_EXPORT_SQL),
     (FA.fault_downtime_by_vehicle, FA.FAULT_DOWNTIME_BY_VEHICLE_SQL),
     (FA.top_fault_vehicles, FA.TOP_FAULT_VEHICLES_SQL),
+    (K.kpi_cards, K.KPI_CARDS_SQL),
     (K.kpi_history, K.KPI_HISTORY_SQL),
     (K.kpi_upsert, K.KPI_UPSERT_SQL),
     (C.cycle_dedup, C.CYCLE_DEDUP_SQL),
@@ -138,3 +139,60 @@ def test_added_quality_reports_match_sql(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     check_against_sql(S.signal_gaps(spark, d), S.SIGNAL_GAPS_SQL, d)
     check_against_sql(C.cycle_overlaps(spark, d), C.CYCLE_OVERLAPS_SQL, d)
+
+
+def test_daily_exports_write_indexed_csv(spark, sf_dir, tmp_path):
+    import csv
+    import glob
+    df = FA.daily_fault_details_export(spark, sf_dir, out_dir=str(tmp_path))
+    rows = []
+    for part in sorted(glob.glob(str(tmp_path / "fault_details_2024-03-31.csv" / "part-*.csv"))):
+        with open(part, encoding="utf-8") as fh:
+            reader = csv.reader(fh)
+            header = next(reader)
+            assert header[0] == "" and header[1:] == ["fault_id", "vin", "dt", "start_time", "down_t"]
+            rows += list(reader)
+    assert [int(r[0]) for r in rows] == list(range(df.count()))
+    expected = [str(r.fault_id) for r in df.orderBy("row_index").collect()]
+    assert [r[1] for r in rows] == expected
+
+
+def test_signal_value_quantiles_rank_tolerance(spark, sf_dir):
+    import math
+    sig = [r for r in spark.read.parquet(f"{sf_dir}/signals.parquet").select("sig_name", "sig_val").collect()
+           if r.sig_val is not None]
+    got = {r.sig_name: r for r in S.signal_value_quantiles(spark, sf_dir).collect()}
+    for name in {r.sig_name for r in sig}:
+        vals = sorted(r.sig_val for r in sig if r.sig_name == name)
+        n = len(vals)
+        assert got[name].runs == n
+        for p, v in ((0.05, got[name].p05), (0.5, got[name].p50), (0.95, got[name].p95)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - math.ceil(p * n)) for r in ranks) <= 0.01 * n
+
+
+def test_traces_across_days_extend_same_day_traces(spark, odd_dir):
+    faults = spark.read.parquet(f"{odd_dir}/faults.parquet")
+    sig = spark.read.parquet(f"{odd_dir}/signals.parquet")
+    same = S.fault_traces_of(faults, sig)
+    anyday = S.fault_traces_of(faults, sig, same_day_only=False)
+    keys = ["fault_id", "arouse_time", "sleep_time", "collect_time"]
+    # every same-day second is present across days, with values at least as large
+    joined = same.alias("a").join(anyday.alias("b"), keys, "left")
+    assert joined.filter(F.col("b.in_fault").isNull()).count() == 0
+    for s in S.DEFAULT_SIGNALS:
+        assert joined.filter(F.col(f"a.{s}") > F.col(f"b.{s}")).count() == 0
+    assert anyday.count() >= same.count()
+
+
+def test_csv_round_trip_and_views(spark, sf_dir, tmp_path):
+    from sparkwell.sources.files import export_csv, read_csv
+    from sparkwell.sources.tables import register_views
+    faults = FA.day_fault_rows(spark.read.parquet(f"{sf_dir}/faults.parquet"))
+    path = export_csv(faults, str(tmp_path / "faults.csv"))
+    back = read_csv(spark, path, "row_index bigint, fault_id bigint, vin string, dt date, "
+                                 "start_time timestamp_ntz, down_t bigint", null_value="")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, faults.collect()))
+    register_views(spark, sf_dir, ["faults"])
+    n = spark.sql("SELECT count(*) FROM faults WHERE dt = :day", args={"day": "2024-03-31"}).first()[0]
+    assert n == faults.count()
