@@ -1,9 +1,10 @@
-"""Piecewise-linear lookups against small calibration tables, as broadcast range joins.
+"""Piecewise-linear lookups against small calibration tables.
 
-A calibration grid (or reference curve) is turned into a table of cells (segments):
-one row per cell with its bounds and corner values. Each sample finds its cell with an
-equi-join on the table key plus a range condition; the cell table is broadcast after a
-size check, so the lookup needs no shuffle of the samples and stays in generated code.
+A calibration grid is turned into a table of cells: one row per cell with its bounds
+and corner values. Each sample computes its cell indexes from the knots and finds the
+cell with a broadcast equi-join (one hash probe per row), after a size check, so the
+lookup needs no shuffle of the samples and stays in generated code. Short reference
+curves are evaluated in place from array literals (:func:`segment_index`, :func:`linear_at`).
 
 Cells are half-open ``[x_i, x_{i+1})``; the first cell also takes everything below the
 range and the last everything from its lower knot up, and the value is computed at the
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,32 +117,24 @@ def with_bilinear(df: DataFrame, cells: DataFrame, key: str, x: str, y: str, out
     return joined.select(*[keyed[col] for col in df.columns], value.alias(out))
 
 
-def curve_segments(curves: DataFrame, keys: Sequence[str], x: str, ys: Sequence[str]) -> DataFrame:
-    """Segments of curves ``y(x)`` per ``keys``: bounds and each curve's end values."""
-    w = Window.partitionBy(*keys).orderBy(x)
-    whole = Window.partitionBy(*keys)
-    seg = curves.coalesce(1).select(*keys, F.col(x).alias("x0"), F.lead(x).over(w).alias("x1"),
-                        F.min(x).over(whole).alias("xmin"), F.max(x).over(whole).alias("xmax"),
-                        *[F.col(c).alias(f"{c}_0") for c in ys],
-                        *[F.lead(c).over(w).alias(f"{c}_1") for c in ys])
-    seg = seg.filter(F.col("x1").isNotNull())
-    return (seg.withColumn("xlo", F.when(F.col("x0") == F.col("xmin"), F.lit(_NEG_INF)).otherwise(F.col("x0")))
-               .withColumn("xhi", F.when(F.col("x1") == F.col("xmax"), F.lit(_POS_INF)).otherwise(F.col("x1"))))
-
-
-def with_linear(df: DataFrame, segments: DataFrame, on: Column, x: str,
-                outputs: dict[str, str]) -> DataFrame:
-    """Join each row to its segment (equality ``on`` plus the range of ``x``) and add the
-    linear interpolation of each curve in ``outputs`` (output name -> curve column).
-
-    ``on`` may match several segment sets (for example one per curve set); each match
-    yields a row. Rows with a null ``x`` find no segment and are dropped.
+def segment_index(x: Column, xs: Sequence[float]) -> Column:
+    """0-based segment of ``x`` on the ascending knots ``xs``: below the range the first
+    segment, above it the last; the last segment is closed at its upper knot."""
+    idx = F.lit(0)
+    for k in xs[1:-1]:
+        idx = idx + F.when(x >= F.lit(float(k)), 1).otherwise(0)
+    return idx
+
+
+def linear_at(x: Column, idx: Column, xs: Sequence[float], ys: Sequence[float]) -> Column:
+    """Value of the curve ``(xs, ys)`` at ``x`` (already clamped) on segment ``idx``.
+
+    The per-segment start, intercept and slope are array literals, so the expression
+    stays a few array reads and one multiply-add whatever the number of points.
     """
-    if not fits_broadcast(segments, MAX_CELLS):
-        raise ValueError("reference curves too large to broadcast as a lookup table")
-    cond = on & (F.col(x) >= F.col("xlo")) & (F.col(x) < F.col("xhi"))
-    joined = df.join(F.broadcast(segments), cond, "inner")
-    xc = F.least(F.greatest(F.col(x), F.col("xmin")), F.col("xmax"))
-    t = (xc - F.col("x0")) / (F.col("x1") - F.col("x0"))
-    return joined.withColumns({name: F.col(f"{c}_0") + (F.col(f"{c}_1") - F.col(f"{c}_0")) * t
-                               for name, c in outputs.items()})
+    x0 = np.array(xs[:-1], dtype=float)
+    y0 = np.array(ys[:-1], dtype=float)
+    slope = np.array([(ys[i + 1] - ys[i]) / (xs[i + 1] - xs[i]) for i in range(len(xs) - 1)], dtype=float)
+    pos = idx + 1
+    return (F.element_at(F.lit(y0), pos)
+            + F.element_at(F.lit(slope), pos) * (x - F.element_at(F.lit(x0), pos)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.operators.interpolation import curve_segments, grid_cells, with_bilinear, with_linear
+from sparkwell.operators.interpolation import MAX_CELLS, grid_cells, linear_at, segment_index, with_bilinear
 from sparkwell.plans.faults import in_date_range
 from sparkwell.sources.tables import read_table
 
@@ -43,6 +43,13 @@ def validate_grid(grid: DataFrame) -> DataFrame:
                          & (F.col("points") == F.col("currents") * F.col("velocities"))).alias("complete")))
 
 
+def _with_force(forces_df: DataFrame) -> DataFrame:
+    """Rows that have a force. On a validated grid the force is null exactly when the
+    velocity or the current is; testing the inputs keeps the optimizer from pushing a
+    test of the interpolated value into the grid lookup, where it would be computed again."""
+    return forces_df.filter(F.col("vel").isNotNull() & F.col("cur").isNotNull())
+
+
 def checked_grid_points(grid: DataFrame) -> int:
     """Number of grid points after checking every axle's grid is a complete rectangle."""
     report = validate_grid(grid).collect()
@@ -63,26 +70,42 @@ def forces(samples: DataFrame, grid: DataFrame) -> DataFrame:
             .select("sample_id", "vin", "dt", "corner", "vel", "cur", "force"))
 
 
-def envelope_segments(envelopes: DataFrame) -> DataFrame:
-    """Reference curves per curve set and axle as segments with soft and hard values."""
-    per_axle = envelopes.select("curve_set", "x", F.inline(F.array(*[
-        F.struct(F.lit(axle).alias("axle"), F.col(soft).alias("soft"), F.col(hard).alias("hard"))
-        for axle, (soft, hard) in CURVE_COLUMNS.items()])))
-    return curve_segments(per_axle, ["curve_set", "axle"], "x", ["soft", "hard"])
+def load_curves(envelopes: DataFrame) -> dict[str, dict[str, list[float]]]:
+    """Reference curves per curve set, ascending in x, read after a size check."""
+    rows = envelopes.limit(MAX_CELLS + 1).collect()
+    if len(rows) > MAX_CELLS:
+        raise ValueError("reference curve table too large for a lookup")
+    sets: dict[str, list] = {}
+    for r in rows:
+        sets.setdefault(r.curve_set, []).append(r)
+    return {name: {k: [getattr(r, k) for r in sorted(pts, key=lambda r: r.x)]
+                   for k in ("x", "y1", "y2", "y3", "y4")}
+            for name, pts in sets.items()}
 
 
 def envelope_exceedance(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per corner and curve set: samples inside, below and above the soft-hard band.
 
-    Each sample meets the one segment of every curve set of its axle that holds its
-    velocity (a broadcast lookup), and the counts combine map-side.
+    The reference curves (a small table) become piecewise-linear expressions; each
+    sample yields one row per curve set through a generator, with its axle's soft and
+    hard force at its velocity, and the counts combine map-side. No join is needed.
     """
-    seg = envelope_segments(envelopes).withColumnRenamed("axle", "_seg_axle")
-    rows = (forces_df.filter(F.col("vel").isNotNull() & F.col("force").isNotNull())
-                     .select("corner", "vel", "force",
-                             F.when(F.col("corner").isin("FL", "FR"), "front").otherwise("rear").alias("_axle")))
-    rows = with_linear(rows, seg, F.col("_axle") == F.col("_seg_axle"), "vel",
-                       {"soft": "soft", "hard": "hard"})
+    curves = load_curves(envelopes)
+    front = F.col("corner").isin("FL", "FR")
+    rows = _with_force(forces_df).select("corner", "force", "vel")
+    per_set = []
+    for k, (name, c) in enumerate(curves.items()):
+        xs = c["x"]
+        vc, idx = f"_v{k}", f"_i{k}"
+        rows = rows.withColumn(vc, F.least(F.greatest(F.col("vel"), F.lit(float(xs[0]))), F.lit(float(xs[-1]))))
+        rows = rows.withColumn(idx, segment_index(F.col(vc), xs))
+
+        def at(ys, vc=vc, idx=idx, xs=xs):
+            return linear_at(F.col(vc), F.col(idx), xs, ys)
+        soft = F.when(front, at(c["y1"])).otherwise(at(c["y3"]))
+        hard = F.when(front, at(c["y2"])).otherwise(at(c["y4"]))
+        per_set.append(F.struct(F.lit(name).alias("curve_set"), soft.alias("soft"), hard.alias("hard")))
+    rows = rows.select("corner", "force", F.inline(F.array(*per_set)))
     lo, hi = F.least("soft", "hard"), F.greatest("soft", "hard")
     return (rows.groupBy("corner", "curve_set")
                 .agg(F.count(F.lit(1)).alias("samples"),
@@ -94,7 +117,7 @@ def envelope_exceedance(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame
 def overlay(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Long table per corner: sample forces plus the axle's soft and hard curves of
     every curve set (each curve on its own set's x values), for overlay charts."""
-    samples = (forces_df.filter(F.col("vel").isNotNull() & F.col("force").isNotNull())
+    samples = (_with_force(forces_df)
                         .select("corner", F.lit("sample").alias("series"),
                                 F.lit(None).cast("string").alias("curve_set"),
                                 "sample_id", "vel", "force"))
@@ -114,7 +137,7 @@ def overlay(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
 def force_quantiles(forces_df: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 1st, 50th and 99th percentile of force per corner (mergeable sketches)."""
     probs = F.array(F.lit(0.01), F.lit(0.5), F.lit(0.99))
-    agg = (forces_df.filter(F.col("force").isNotNull()).groupBy("corner")
+    agg = (_with_force(forces_df).groupBy("corner")
                     .agg(F.count(F.lit(1)).alias("samples"),
                          F.percentile_approx("force", probs, accuracy).alias("_q")))
     return agg.select("corner", "samples", F.col("_q")[0].alias("p01"), F.col("_q")[1].alias("p50"),
