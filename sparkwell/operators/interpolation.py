@@ -1,9 +1,10 @@
 """Piecewise-linear lookups against small calibration tables.
 
-A calibration grid is turned into a table of cells: one row per cell with its bounds
-and corner values. Each sample computes its cell indexes from the knots and finds the
-cell with a broadcast equi-join (one hash probe per row), after a size check, so the
-lookup needs no shuffle of the samples and stays in generated code. Short reference
+A calibration grid (a small reference table, read once after a size check) is turned
+into a table of cells: one row per cell with its bounds and corner values. Each sample
+computes its cell indexes from the knots and finds the cell with a broadcast equi-join
+(one hash probe per row), so the lookup needs no shuffle of the samples and stays in
+generated code. Short reference
 curves are evaluated in place from array literals (:func:`segment_index`, :func:`linear_at`).
 
 Cells are half-open ``[x_i, x_{i+1})``; the first cell also takes everything below the
@@ -14,54 +15,60 @@ input clamped to the range, so outside the table the edge value holds.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwell.operators.relational import fits_broadcast
 
 # Largest cell table broadcast for a lookup. Calibration tables are tens to hundreds of
 # cells; a larger one is refused instead of being joined on a handful of keys.
 MAX_CELLS = 100_000
 
-_NEG_INF, _POS_INF = float("-inf"), float("inf")
-
-
-def _knots(df: DataFrame, keys: Sequence[str], col: str, prefix: str) -> DataFrame:
-    """Distinct knots of ``col`` per key with their successor, open ends and the range."""
-    w = Window.partitionBy(*keys).orderBy(col)
-    whole = Window.partitionBy(*keys)
-    k = df.select(*keys, col).distinct()
-    return (k.withColumn(f"{prefix}1", F.lead(col).over(w))
-             .withColumn(f"_{prefix}cell", (F.row_number().over(w) - 1).cast("int"))
-             .withColumn(f"{prefix}min", F.min(col).over(whole))
-             .withColumn(f"{prefix}max", F.max(col).over(whole))
-             .filter(F.col(f"{prefix}1").isNotNull())
-             .withColumnRenamed(col, f"{prefix}0")
-             .withColumn(f"{prefix}lo", F.when(F.col(f"{prefix}0") == F.col(f"{prefix}min"), F.lit(_NEG_INF))
-                         .otherwise(F.col(f"{prefix}0")))
-             .withColumn(f"{prefix}hi", F.when(F.col(f"{prefix}1") == F.col(f"{prefix}max"), F.lit(_POS_INF))
-                         .otherwise(F.col(f"{prefix}1"))))
-
-
-def grid_cells(grid: DataFrame, key: str, x: str, y: str, z: str) -> DataFrame:
-    """Cells of complete rectangular grids ``z(x, y)`` per ``key``: bounds and corner values.
-
-    The grid is a small reference table; it is held in one partition so that deriving
-    its cells (windows and self-joins) plans without any exchange.
-    """
-    grid = grid.coalesce(1)
-    xs, ys = _knots(grid, [key], x, "x"), _knots(grid, [key], y, "y")
-    pts = grid.select(key, x, y, z)
-
-    def corner(xc: str, yc: str, name: str) -> DataFrame:
-        return pts.select(F.col(key), F.col(x).alias(xc), F.col(y).alias(yc), F.col(z).alias(name))
-    cells = xs.join(ys, key)
-    for xc, yc, name in (("x0", "y0", "z00"), ("x1", "y0", "z10"), ("x0", "y1", "z01"), ("x1", "y1", "z11")):
-        cells = cells.join(corner(xc, yc, name), [key, xc, yc], "left")
-    return cells
+@dataclass(frozen=True)
+class GridCells:
+    """Cells of complete rectangular grids per key, as a small broadcastable table, plus
+    the knots each key's cell index is computed from."""
+    cells: DataFrame
+    x_knots: dict
+    y_knots: dict
+
+
+def grid_cells(spark, rows, key: str, x: str, y: str, z: str) -> GridCells:
+    """Cells of the grids in ``rows`` (rows of a small reference table, already read
+    after a size check): per key and cell, the 0-based cell indexes, bounds, the grid's
+    range and the four corner values. Raises on a grid that is not a complete rectangle."""
+    grids: dict = {}
+    for r in rows:
+        pts = grids.setdefault(r[key], {})
+        if (r[x], r[y]) in pts:
+            raise ValueError(f"duplicate grid point {(r[x], r[y])} for {key} {r[key]}")
+        pts[(r[x], r[y])] = r[z]
+    out, xk, yk = [], {}, {}
+    for name, pts in grids.items():
+        xs = sorted({a for a, _ in pts})
+        ys = sorted({b for _, b in pts})
+        if len(pts) != len(xs) * len(ys) or len(xs) < 2 or len(ys) < 2:
+            raise ValueError(f"grid for {key} {name} is not a complete rectangle of at least 2 x 2 points")
+        xk[name], yk[name] = xs, ys
+        for i in range(len(xs) - 1):
+            for j in range(len(ys) - 1):
+                out.append((name, i, j, xs[i], xs[i + 1], ys[j], ys[j + 1], xs[0], xs[-1], ys[0], ys[-1],
+                            pts[(xs[i], ys[j])], pts[(xs[i + 1], ys[j])], pts[(xs[i], ys[j + 1])],
+                            pts[(xs[i + 1], ys[j + 1])]))
+    schema = ("_gkey string, _xcell int, _ycell int, x0 double, x1 double, y0 double, y1 double, xmin double, "
+              "xmax double, ymin double, ymax double, z00 double, z10 double, z01 double, z11 double")
+    return GridCells(spark.createDataFrame(out, schema), xk, yk)
+
+
+def read_small(df: DataFrame, max_rows: int = MAX_CELLS) -> list:
+    """Rows of a small reference table, refusing one with more than ``max_rows`` rows."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"reference table has more than {max_rows} rows; too large for a lookup")
+    return rows
 
 
 def _cell_index(value: Column, knots: list[float]) -> Column:
@@ -71,7 +78,7 @@ def _cell_index(value: Column, knots: list[float]) -> Column:
     """
     idx = F.lit(0)
     for k in knots[1:-1]:
-        idx = idx + F.when(value >= F.lit(k), 1).otherwise(0)
+        idx = idx + F.when(value >= F.lit(float(k)), 1).otherwise(0)
     return F.when(value.isNotNull(), idx)
 
 
@@ -82,30 +89,18 @@ def _by_key(key: Column, choices: dict) -> Column:
     return out
 
 
-def with_bilinear(df: DataFrame, cells: DataFrame, key: str, x: str, y: str, out: str,
-                  checked_size: int | None = None) -> DataFrame:
-    """Add ``out``: bilinear interpolation at ``(x, y)`` in the cells of the row's ``key``.
+def with_bilinear(df: DataFrame, grid: GridCells, key: str, x: str, y: str, out: str) -> DataFrame:
+    """Add ``out``: bilinear interpolation at ``(x, y)`` in the grid of the row's ``key``.
 
-    Each row's cell index along both axes comes from the knot lists (read from the
-    size-checked cell table), so the lookup is a plain equi-join on ``(key, i, j)``
-    against the broadcast cells: one hash probe per row. Null inputs (or an unknown
-    key) find no cell and give null. ``checked_size`` is a known upper bound of the
-    cell count (saves the size check when the caller has one).
+    Each row's cell indexes come from the knots, so the lookup is a plain equi-join on
+    ``(key, i, j)`` against the broadcast cell table: one hash probe per row. Inputs are
+    clamped to the grid's range; null inputs (or an unknown key) give null.
     """
-    ok = fits_broadcast(cells, MAX_CELLS) if checked_size is None else checked_size <= MAX_CELLS
-    if not ok:
-        raise ValueError("calibration grid too large to broadcast as a lookup table")
-    xk: dict = {}
-    yk: dict = {}
-    for r in cells.select(key, "x0", "x1", "y0", "y1").collect():
-        xk.setdefault(r[0], set()).update((r.x0, r.x1))
-        yk.setdefault(r[0], set()).update((r.y0, r.y1))
     k = F.col(key)
-    i = _by_key(k, {name: _cell_index(F.col(x), sorted(v)) for name, v in xk.items()})
-    j = _by_key(k, {name: _cell_index(F.col(y), sorted(v)) for name, v in yk.items()})
-    c = cells.select(F.col(key).alias("_gkey"), F.col("_xcell"), F.col("_ycell"), "x0", "x1", "y0", "y1",
-                     "xmin", "xmax", "ymin", "ymax", "z00", "z10", "z01", "z11")
+    i = _by_key(k, {name: _cell_index(F.col(x), v) for name, v in grid.x_knots.items()})
+    j = _by_key(k, {name: _cell_index(F.col(y), v) for name, v in grid.y_knots.items()})
     keyed = df.withColumn("_xcell", i).withColumn("_ycell", j)
+    c = grid.cells
     joined = keyed.join(F.broadcast(c), (F.col(key) == F.col("_gkey"))
                         & (keyed["_xcell"] == c["_xcell"]) & (keyed["_ycell"] == c["_ycell"]), "left")
     xc = F.least(F.greatest(F.col(x), F.col("xmin")), F.col("xmax"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.operators.interpolation import MAX_CELLS, grid_cells, linear_at, segment_index, with_bilinear
+from sparkwell.operators.interpolation import grid_cells, linear_at, read_small, segment_index, with_bilinear
 from sparkwell.plans.faults import in_date_range
 from sparkwell.sources.tables import read_table
 
@@ -50,31 +50,20 @@ def _with_force(forces_df: DataFrame) -> DataFrame:
     return forces_df.filter(F.col("vel").isNotNull() & F.col("cur").isNotNull())
 
 
-def checked_grid_points(grid: DataFrame) -> int:
-    """Number of grid points after checking every axle's grid is a complete rectangle."""
-    report = validate_grid(grid).collect()
-    bad = [r.axle for r in report if not r.complete]
-    if bad:
-        raise ValueError(f"incomplete damper calibration grid for axle(s): {sorted(bad)}")
-    return sum(r.points for r in report)
-
-
 def forces(samples: DataFrame, grid: DataFrame) -> DataFrame:
     """Force per sample and corner, bilinear in (current, velocity) on the axle's grid.
 
-    The grid check also bounds the cell table (cells < points), which is then broadcast.
+    The grid is read once (refused beyond the size limit or when an axle's grid is not
+    a complete rectangle), turned into a cell table and broadcast for the lookup.
     """
-    points = checked_grid_points(grid)
-    cells = grid_cells(grid, "axle", "cur", "vel", "force")
-    return (with_bilinear(corner_samples(samples), cells, "axle", "cur", "vel", "force", checked_size=points)
+    cells = grid_cells(samples.sparkSession, read_small(grid), "axle", "cur", "vel", "force")
+    return (with_bilinear(corner_samples(samples), cells, "axle", "cur", "vel", "force")
             .select("sample_id", "vin", "dt", "corner", "vel", "cur", "force"))
 
 
 def load_curves(envelopes: DataFrame) -> dict[str, dict[str, list[float]]]:
     """Reference curves per curve set, ascending in x, read after a size check."""
-    rows = envelopes.limit(MAX_CELLS + 1).collect()
-    if len(rows) > MAX_CELLS:
-        raise ValueError("reference curve table too large for a lookup")
+    rows = read_small(envelopes)
     sets: dict[str, list] = {}
     for r in rows:
         sets.setdefault(r.curve_set, []).append(r)

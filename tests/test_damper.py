@@ -23,8 +23,8 @@ def test_damper_jobs_match_reference_sql(spark, sf_dir, odd_dir, job, sql, which
 
 
 def test_bilinear_edge_cases(spark):
-    g = grid_cells(spark.createDataFrame([("g", 0.0, 0.0, 0.0), ("g", 1.0, 0.0, 10.0), ("g", 0.0, 1.0, 20.0),
-                                          ("g", 1.0, 1.0, 50.0)], "k string, x double, y double, z double"),
+    g = grid_cells(spark, spark.createDataFrame([("g", 0.0, 0.0, 0.0), ("g", 1.0, 0.0, 10.0), ("g", 0.0, 1.0, 20.0),
+                                                 ("g", 1.0, 1.0, 50.0)], "k string, x double, y double, z double").collect(),
                    "k", "x", "y", "z")
     df = spark.createDataFrame([(0, "g", 0.5, 0.5), (1, "g", 2.0, 0.5), (2, "g", -1.0, -1.0),
                                 (3, "g", None, 0.5), (4, "g", 1.0, 1.0)], "id int, k string, x double, y double")
