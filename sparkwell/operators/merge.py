@@ -50,3 +50,13 @@ def read_reduced(spark: SparkSession, root: str, schema: str,
                  reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The current table for tables whose batches combine by an aggregate (sums, maxima)."""
     return reduce(read_batches(spark, root, schema))
+
+
+def compact(spark: SparkSession, root: str, schema: str, resolve: Callable[[DataFrame], DataFrame],
+            out_root: str) -> str:
+    """Write the resolved current table of ``root`` into a new table at ``out_root`` as
+    its single batch 0, so that readers of the new table read one resolved copy instead
+    of every batch. The old table is left in place; switching readers over (and
+    retiring the old folder) is up to the caller."""
+    write_batch(resolve(read_batches(spark, root, schema)), out_root, 0)
+    return out_root

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from sparkwell.functions import local_to_epoch
 from sparkwell.functions.timecols import LOCAL_TZ
 from sparkwell.operators.intervals import BUCKET_S, bucket_of
-from sparkwell.operators.relational import check_date_range, latest_per_key
-from sparkwell.plans.faults import in_date_range
+from sparkwell.operators.relational import check_date_range, in_date_range, latest_per_key
 from sparkwell.sources.tables import read_or_empty, read_table
 
 # Seconds added before a cycle's wake time and after its sleep time.

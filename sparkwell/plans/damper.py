@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwell.operators.interpolation import grid_cells, linear_at, read_small, segment_index, with_bilinear
-from sparkwell.plans.faults import in_date_range
+from sparkwell.operators.relational import in_date_range
 from sparkwell.sources.tables import read_table
 
 # Corners in report order, with their axle and sample column suffix.

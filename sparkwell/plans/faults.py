@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwell.operators.relational import check_date_range, drill_down, page, with_row_index
+from sparkwell.operators.relational import drill_down, in_date_range, page, with_row_index
 from sparkwell.session import new_work_dir
 from sparkwell.sources.files import export_csv
 from sparkwell.sources.tables import read_table
@@ -26,20 +26,6 @@ LOOKBACK_DAYS = {"day": 11, "week": 111, "month": 366}
 FAULT_COLUMNS = ["fault_id", "vin", "dt", "start_time", "down_t"]
 
 
-def in_date_range(df: DataFrame, start=None, end=None, col: str = "dt") -> DataFrame:
-    """Rows with ``start <= col <= end`` (either bound optional); a reversed range raises.
-
-    A plain comparison on the partition column, so it prunes partitions and reaches the
-    Parquet scan as a pushed filter.
-    """
-    check_date_range(start, end)
-    if start is not None:
-        df = df.filter(F.col(col) >= F.lit(start).cast("date"))
-    if end is not None:
-        df = df.filter(F.col(col) <= F.lit(end).cast("date"))
-    return df
-
-
 def daily_distinct_vehicles(faults: DataFrame, start=None, end=None) -> DataFrame:
     """``(dt, cnt)``: distinct vehicles with at least one fault per filing day."""
     return (in_date_range(faults, start, end)

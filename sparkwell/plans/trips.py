@@ -202,6 +202,21 @@ def duration_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
                       *[F.col("_s")[i].alias(f"speed_p{p}") for i, p in enumerate(("50", "90", "99"))])
 
 
+def duplicate_report(trips: DataFrame) -> DataFrame:
+    """Per vehicle: log rows, distinct rows and rows that are exact copies of another row.
+
+    The profiles count repeated log rows each time (as the cleaned table keeps them);
+    this report sizes that double counting. Rows are grouped on all their columns first
+    (spread by the hash of the whole row, combined map-side), then summed per vehicle.
+    """
+    copies = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (copies.groupBy("vin")
+                  .agg(F.sum("_n").cast("long").alias("rows"),
+                       F.count(F.lit(1)).alias("distinct_rows"),
+                       F.sum(F.col("_n") - 1).cast("long").alias("duplicate_rows"))
+                  .withColumn("duplicate_share", F.col("duplicate_rows") / F.col("rows")))
+
+
 # ---------------------------------------------------------------------------------------
 # Segment profile
 # ---------------------------------------------------------------------------------------
@@ -282,6 +297,10 @@ def trip_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def trip_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_report(read_table(spark, tables_dir, "trips"))
+
+
 def trip_speed_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed_distribution(_clean(spark, tables_dir))
 
@@ -464,3 +483,12 @@ SELECT segment, trips, total_km, mean_speed, mean_duration_s,
        CASE WHEN total_km <> 0 THEN num_guiding_start / total_km * 100 END AS guiding_start_per_100km
 FROM agg
 """
+
+TRIP_DUPLICATE_REPORT_SQL = """
+SELECT vin, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, CAST(sum(n - 1) AS BIGINT) AS duplicate_rows,
+       sum(n - 1) / sum(n) AS duplicate_share
+FROM (SELECT trip_id, vin, start_ts, distance_km, duration_s, num_touchpad, num_speech, num_app_navi,
+             num_app_player, num_app_radio, num_guiding_start, count(*) AS n
+      FROM trips GROUP BY ALL)
+GROUP BY vin
+"""

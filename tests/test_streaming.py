@@ -98,3 +98,16 @@ def test_registered_stream_jobs_run(spark, sf_dir):
     assert SF.fault_stream_daily_counts(spark, sf_dir).count() > 0
     assert SF.fault_vehicle_day_upsert(spark, sf_dir).count() == FA.fault_vehicle_days(spark, sf_dir).count()
     assert SC.cycle_merge(spark, sf_dir).count() == C.cycle_dedup(spark, sf_dir).count()
+
+
+def test_compacted_cycle_table_reads_the_same(spark, odd_dir, work):
+    from sparkwell.operators.merge import compact
+    from sparkwell.plans.cycles import dedup_cycles
+    from sparkwell.sources.tables import SCHEMAS
+    cycles = spark.read.parquet(f"{odd_dir}/cycles.parquet")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _land(spark, cycles, landing, "cycles", 2, "seq")
+    run_available(SC.start_cycle_merge(spark, landing, f"{work}/c", f"{work}/ck"))
+    compact(spark, f"{work}/c", SCHEMAS["cycles"], dedup_cycles, f"{work}/c2")
+    assert_same_rows(_rows(SC.read_cycles(spark, f"{work}/c2")), _rows(SC.read_cycles(spark, f"{work}/c")))

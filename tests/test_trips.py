@@ -16,6 +16,7 @@ JOBS_WITH_SQL = [
     (T.trip_segment_profile, T.TRIP_SEGMENT_PROFILE_SQL),
     (T.trip_segment_series, T.TRIP_SEGMENT_SERIES_SQL),
     (T.trip_segment_true_rates, T.TRIP_SEGMENT_TRUE_RATES_SQL),
+    (T.trip_duplicate_report, T.TRIP_DUPLICATE_REPORT_SQL),
 ]
 
 
