@@ -116,10 +116,17 @@ def outcome_tags(outcome_lists: DataFrame) -> DataFrame:
                          .select("pt_id", F.col("_best.label").alias("_cancer"), "_died"))
 
 
-def clean_patients(patients: DataFrame, outcome_lists: DataFrame, corrections: DataFrame) -> DataFrame:
-    """One cleaned row per patient with ``cancer`` and ``died_cancer`` outcome columns."""
+def clean_patients(patients: DataFrame, outcome_lists: DataFrame, corrections: DataFrame,
+                   label_corrections: DataFrame | None = None) -> DataFrame:
+    """One cleaned row per patient with ``cancer`` and ``died_cancer`` outcome columns.
+
+    ``corrections`` patch raw cells before recoding; ``label_corrections`` (same layout,
+    optional) patch cells after recoding, for fixes written against the labels.
+    """
     patched = apply_corrections(patients, corrections)
     recoded = patched.withColumns({c: recode(c, m) for c, m in RECODES.items()})
+    if label_corrections is not None:
+        recoded = apply_corrections(recoded, label_corrections)
     recoded = recoded.withColumn("months_followup", to_number("months_followup"))
     tagged = recoded.join(outcome_tags(outcome_lists), "pt_id", "left")
     return tagged.select(

@@ -133,3 +133,15 @@ def test_corrections_can_clear_and_patch(spark):
     assert out[2].indication_clnscpy == "6" and out[2].died_cancer == "died from crc" and out[2].cancer == "no cancer"
     rej = {(r.pt_id, r.patch_seq): r.reason for r in C.correction_rejects(pts, cor).collect()}
     assert rej == {(2, 1): "superseded", (9, 3): "unknown_patient", (1, 4): "unknown_column"}
+
+
+def test_label_corrections_apply_after_recoding(spark, sf_dir):
+    pts = spark.read.parquet(f"{sf_dir}/patients.parquet")
+    lists = spark.read.parquet(f"{sf_dir}/outcome_lists.parquet")
+    none = spark.createDataFrame([], "pt_id bigint, column_name string, new_value string, patch_seq bigint")
+    first = pts.orderBy("pt_id").first().pt_id
+    # a made-up label fix: written against the recoded label, so it must not be recoded again
+    late = spark.createDataFrame([(first, "family_history_crc", "0", 1)],
+                                 "pt_id bigint, column_name string, new_value string, patch_seq bigint")
+    out = C.clean_patients(pts, lists, none, late).filter(f"pt_id = {first}").first()
+    assert out.family_history_crc == "0"
