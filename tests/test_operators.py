@@ -54,3 +54,56 @@ def test_row_index_and_page_agree_and_survive_repartitioning(spark):
     assert sorted(idx.values()) == list(range(257)) and idx[256] == 0
     p3 = page(df, [F.col("v").desc()], number=3, size=20).collect()
     assert [(r.row_index, r.v) for r in p3] == [(i, 256 - i) for i in range(40, 60)]
+
+
+runs = st.lists(st.tuples(st.sampled_from([(0, 100), (0, 50)]), st.sampled_from(["a", "b", "c"]),
+                          st.one_of(st.none(), st.integers(-5, 5).map(float)),
+                          st.integers(0, 40), st.integers(-2, 25)), min_size=1, max_size=20)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=runs, size=st.sampled_from([3, 7, 3600]))
+def test_flatten_matches_per_second_brute_force(spark, rows, size):
+    from sparkwell.plans.signals import flatten
+    data = [("V", name, val, cyc[0], cyc[1], s, s + d) for cyc, name, val, s, d in rows]
+    df = spark.createDataFrame(data, "vin string, sig_name string, sig_val double, arouse_time long, "
+                                     "sleep_time long, val_start_time long, val_end_time long")
+    got = {(r.sleep_time, r.collect_time): (r.a, r.b, r.c)
+           for r in flatten(df, ["a", "b", "c"], bucket_s=size).collect()}
+    expected = {}
+    for _, name, val, arouse, sleep, s, e in data:
+        if val is None:
+            continue
+        for t in range(s, e):
+            cell = expected.setdefault((sleep, t), {})
+            cell[name] = max(cell.get(name, val), val)
+    assert got == {k: (v.get("a"), v.get("b"), v.get("c")) for k, v in expected.items()}
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=runs, starts=st.lists(st.tuples(st.integers(0, 40), st.one_of(st.none(), st.integers(0, 30))),
+                                  min_size=1, max_size=4), size=st.sampled_from([4, 3600]))
+def test_fault_traces_match_brute_force(spark, rows, starts, size):
+    import datetime as dt
+    from sparkwell.plans.signals import fault_traces_of
+    day = dt.date(1970, 1, 1)
+    base = dt.datetime(1970, 1, 1, 8, 0, 0)  # local UTC+8 time of epoch 0
+    sig = spark.createDataFrame([("V", name, val, cyc[0], cyc[1], s, s + d, day) for cyc, name, val, s, d in rows],
+                                "vin string, sig_name string, sig_val double, arouse_time long, sleep_time long, "
+                                "val_start_time long, val_end_time long, dt date")
+    faults = spark.createDataFrame([(i, "V", day, base + dt.timedelta(seconds=s), down) for i, (s, down) in enumerate(starts)],
+                                   "fault_id long, vin string, dt date, start_time timestamp_ntz, down_t long")
+    got = {(r.fault_id, r.sleep_time, r.collect_time): (r.a, r.b, r.in_fault)
+           for r in fault_traces_of(faults, sig, ["a", "b"], margin_s=3, horizon_s=20, bucket_s=size).collect()}
+    expected = {}
+    for fid, (s0, down) in enumerate(starts):
+        if down is None:
+            continue
+        for cyc, name, val, s, d in rows:
+            if val is None or name not in ("a", "b") or not s < s0 + 20:
+                continue
+            for t in range(max(s, s0 - 3), min(s + d, s0 + down + 4)):
+                cell = expected.setdefault((fid, cyc[1], t), {})
+                cell[name] = max(cell.get(name, val), val)
+    assert got == {k: (v.get("a"), v.get("b"), starts[k[0]][0] <= k[2] <= starts[k[0]][0] + starts[k[0]][1])
+                   for k, v in expected.items()}
