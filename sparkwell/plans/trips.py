@@ -273,6 +273,21 @@ def segment_true_rates(clean: DataFrame) -> DataFrame:
     return agg.select("segment", "trips", "total_km", "mean_speed", "mean_duration_s", *rates)
 
 
+def segment_by_vehicle(clean: DataFrame) -> DataFrame:
+    """Per vehicle and segment: trips, kilometres and counters per 100 km of distance.
+
+    The fleet profile is dominated by the busiest vehicles; per-vehicle rates let
+    drivers' feature use be compared directly. One aggregation, combined map-side.
+    """
+    agg = (_with_segment(clean)
+           .groupBy("vin", "segment")
+           .agg(F.count(F.lit(1)).alias("trips"), *_counter_sums(),
+                F.sum("distance_km").alias("total_km")))
+    rates = [(F.try_divide(F.col(c), F.col("total_km")) * 100.0).alias(n)
+             for c, n in zip(COUNTERS, TRUE_RATE_NAMES)]
+    return agg.select("vin", "segment", "trips", "total_km", *rates)
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a tables folder
 # ---------------------------------------------------------------------------------------
@@ -297,6 +312,10 @@ def trip_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(path)
 
 
+def trip_segment_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segment_by_vehicle(_clean(spark, tables_dir))
+
+
 def trip_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_report(read_table(spark, tables_dir, "trips"))
 
@@ -492,3 +511,18 @@ FROM (SELECT trip_id, vin, start_ts, distance_km, duration_s, num_touchpad, num_
       FROM trips GROUP BY ALL)
 GROUP BY vin
 """
+
+TRIP_SEGMENT_BY_VEHICLE_SQL = _CLEAN_TRIPS_CTE + f"""
+, agg AS (
+  SELECT vin, {_SEGMENT_SQL} AS segment, count(*) AS trips, {_COUNTER_SUMS_SQL}, sum(distance_km) AS total_km
+  FROM clean GROUP BY 1, 2
+)
+SELECT vin, segment, trips, total_km,
+       CASE WHEN total_km <> 0 THEN num_touchpad / total_km * 100 END AS touchpad_per_100km,
+       CASE WHEN total_km <> 0 THEN num_speech / total_km * 100 END AS speech_per_100km,
+       CASE WHEN total_km <> 0 THEN num_app_navi / total_km * 100 END AS app_navi_per_100km,
+       CASE WHEN total_km <> 0 THEN num_app_player / total_km * 100 END AS app_player_per_100km,
+       CASE WHEN total_km <> 0 THEN num_app_radio / total_km * 100 END AS app_radio_per_100km,
+       CASE WHEN total_km <> 0 THEN num_guiding_start / total_km * 100 END AS guiding_start_per_100km
+FROM agg
+"""

@@ -17,6 +17,7 @@ JOBS_WITH_SQL = [
     (T.trip_segment_series, T.TRIP_SEGMENT_SERIES_SQL),
     (T.trip_segment_true_rates, T.TRIP_SEGMENT_TRUE_RATES_SQL),
     (T.trip_duplicate_report, T.TRIP_DUPLICATE_REPORT_SQL),
+    (T.trip_segment_by_vehicle, T.TRIP_SEGMENT_BY_VEHICLE_SQL),
 ]
 
 
