@@ -32,6 +32,7 @@ JOBS_WITH_SQL = [
     (S.signal_coverage, S.SIGNAL_COVERAGE_SQL),
     (S.fault_traces, S.FAULT_TRACES_SQL),
     (S.fault_signal_stats, S.FAULT_SIGNAL_STATS_SQL),
+    (S.fault_signal_lead_up, S.FAULT_SIGNAL_LEAD_UP_SQL),
 ]
 
 
