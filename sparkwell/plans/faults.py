@@ -162,11 +162,12 @@ def fault_vehicle_day_page(spark: SparkSession, tables_dir: str, number: int = 1
 
 
 def fault_details(spark: SparkSession, tables_dir: str, selection: DataFrame | None = None) -> DataFrame:
-    """Drill-down for a selection of vehicle-days; by default the rows on the first page
-    of the vehicle-day list, which is what a user picks from first."""
+    """Drill-down for a selection of vehicle-days (any DataFrame with ``vin`` and ``dt``,
+    however large). Without one, every row of the vehicle-day list is selected, which
+    is the batch form of opening each row of the list."""
     faults = _faults(spark, tables_dir)
     if selection is None:
-        selection = vehicle_day_page(faults)
+        selection = vehicle_days(faults)
     return details_of(faults, selection)
 
 
@@ -239,7 +240,7 @@ WHERE row_index < 20
 """
 
 FAULT_DETAILS_SQL = f"""
-SELECT * FROM faults WHERE (vin, dt) IN (SELECT (vin, dt) FROM ({FAULT_VEHICLE_DAY_PAGE_SQL}))
+SELECT * FROM faults WHERE (vin, dt) IN (SELECT (vin, dt) FROM ({FAULT_VEHICLE_DAYS_SQL}))
 """
 
 DAILY_FAULT_TOTALS_SQL = """
