@@ -15,6 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkwell.functions import local_to_epoch
+from sparkwell.functions.timecols import LOCAL_TZ
 from sparkwell.operators.relational import drill_down, in_date_range, page, with_row_index
 from sparkwell.session import new_work_dir
 from sparkwell.sources.files import export_csv
@@ -132,6 +134,34 @@ def daily_distinct_approx(faults: DataFrame, rsd: float = 0.01) -> DataFrame:
                        F.approx_count_distinct("vin", rsd).alias("vehicles")))
 
 
+# Two faults of one vehicle at most this many seconds apart count as a recurrence.
+RECURRENCE_WINDOW_S = 3600
+
+
+def recurrence(faults: DataFrame, window_s: int = RECURRENCE_WINDOW_S, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per vehicle: faults, and faults that start at most ``window_s`` seconds after an
+    earlier fault of the same vehicle (equal starts: the higher ``fault_id`` recurs).
+
+    Faults are grouped by vehicle and ``window_s``-long time bucket: an earlier fault
+    within the window lies either earlier in the same bucket (a window over the bucket)
+    or is the last fault of the previous bucket (an aggregate joined back), so no window
+    ever spans a vehicle's whole history, however many faults one vehicle has.
+    """
+    f = (faults.select("fault_id", "vin", local_to_epoch("start_time", tz).alias("_t"))
+               .withColumn("_b", F.floor(F.col("_t") / window_s).cast("long")))
+    in_bucket = F.lag("_t").over(Window.partitionBy("vin", "_b").orderBy("_t", "fault_id"))
+    last_prev = (f.groupBy("vin", "_b").agg(F.max("_t").alias("_prev_last"))
+                  .withColumn("_b", F.col("_b") + 1))
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_last"))
+    flagged = (f.withColumn("_prev_in", in_bucket)
+                .join(last_prev, ["vin", "_b"], "left")
+                .withColumn("_recurs", F.coalesce(F.col("_t") - prev <= window_s, F.lit(False))))
+    return (flagged.groupBy("vin")
+                   .agg(F.count(F.lit(1)).alias("faults"),
+                        F.count_if("_recurs").alias("recurring_faults"))
+                   .withColumn("recurring_share", F.col("recurring_faults") / F.col("faults")))
+
+
 # ---------------------------------------------------------------------------------------
 # Jobs over a tables folder
 # ---------------------------------------------------------------------------------------
@@ -199,6 +229,10 @@ def top_fault_vehicles(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return top_vehicles(_faults(spark, tables_dir), k)
 
 
+def fault_recurrence(spark: SparkSession, tables_dir: str, window_s: int = RECURRENCE_WINDOW_S) -> DataFrame:
+    return recurrence(_faults(spark, tables_dir), window_s)
+
+
 def fault_daily_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_distinct_approx(_faults(spark, tables_dir))
 
@@ -271,3 +305,13 @@ SELECT * FROM (
   FROM (SELECT vin, count(*) AS faults FROM faults GROUP BY vin))
 WHERE rank <= 10
 """
+
+FAULT_RECURRENCE_SQL = """
+WITH f AS (SELECT fault_id, vin, CAST(floor(epoch(start_time)) AS BIGINT) - 28800 AS t FROM faults)
+SELECT vin, count(*) AS faults,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM f g WHERE g.vin = f.vin AND f.t - g.t <= 3600
+                                       AND (g.t < f.t OR (g.t = f.t AND g.fault_id < f.fault_id)))) AS recurring_faults,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM f g WHERE g.vin = f.vin AND f.t - g.t <= 3600
+                                       AND (g.t < f.t OR (g.t = f.t AND g.fault_id < f.fault_id)))) / count(*) AS recurring_share
+FROM f GROUP BY vin
+"""

@@ -19,6 +19,7 @@ JOBS_WITH_SQL = [
     (FA.daily_fault_details_export, FA.DAILY_FAULT_DETAILS_EXPORT_SQL),
     (FA.fault_downtime_by_vehicle, FA.FAULT_DOWNTIME_BY_VEHICLE_SQL),
     (FA.top_fault_vehicles, FA.TOP_FAULT_VEHICLES_SQL),
+    (FA.fault_recurrence, FA.FAULT_RECURRENCE_SQL),
     (K.kpi_cards, K.KPI_CARDS_SQL),
     (K.kpi_history, K.KPI_HISTORY_SQL),
     (K.kpi_upsert, K.KPI_UPSERT_SQL),
@@ -197,3 +198,15 @@ def test_csv_round_trip_and_views(spark, sf_dir, tmp_path):
     register_views(spark, sf_dir, ["faults"])
     n = spark.sql("SELECT count(*) FROM faults WHERE dt = :day", args={"day": "2024-03-31"}).first()[0]
     assert n == faults.count()
+
+
+def test_recurrence_edges(spark):
+    import datetime as dt
+    base = dt.datetime(2024, 1, 1, 0, 0, 0)
+    # made-up faults of one vehicle: equal starts, a gap of exactly one hour across a
+    # bucket border, and one beyond the window
+    offs = [(1, 100), (2, 100), (3, 3700), (4, 7301), (5, 20000)]
+    f = spark.createDataFrame([(i, "V", dt.date(2024, 1, 1), base + dt.timedelta(seconds=o), 1) for i, o in offs],
+                              "fault_id bigint, vin string, dt date, start_time timestamp_ntz, down_t bigint")
+    r = FA.recurrence(f).first()
+    assert (r.faults, r.recurring_faults) == (5, 2)
