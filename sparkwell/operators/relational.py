@@ -1,5 +1,5 @@
 """Relational building blocks: latest row per key, row indexes, pages, drill-downs and
-broadcasts guarded by a size check."""
+inclusive date ranges."""
 
 from __future__ import annotations
 
@@ -8,24 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest row count for which a side is broadcast on an explicit decision; anything
-# larger is left to the planner (sort-merge or shuffled hash join, adaptive conversion).
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the small
-    lookup tables it is meant for and bounded for a table that unexpectedly grew.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows, else return it unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep, per ``keys``, the row with the greatest ``order`` (ties: any one of them).
