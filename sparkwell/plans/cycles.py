@@ -85,9 +85,10 @@ def faults_with_cycles(faults: DataFrame, cycles: DataFrame, pad_s: int = CYCLE_
     A range join kept as an equi-join: a cycle that encloses a fault contains the
     fault's start second, so each deduplicated cycle is listed once per time bucket its
     (slack-widened) window touches and each fault probes the bucket of its start. The
-    join key ``(vin, dt, bucket)`` spreads a busy vehicle-day over many tasks, and the
-    per-fault minimum is taken on the join's own partitioning (the key columns are part
-    of the grouping), so no further shuffle is needed.
+    join key ``(vin, dt, bucket)`` spreads a busy vehicle-day over many tasks. When the
+    join shuffles, the per-fault minimum reuses its partitioning (the key columns are
+    part of the grouping); when the planner broadcasts the small cycle side instead, the
+    minimum combines map-side before its one exchange.
     """
     windows = (dedup_cycles(cycles)
                .select("vin", "dt",
