@@ -107,3 +107,22 @@ def test_fault_traces_match_brute_force(spark, rows, starts, size):
                 cell[name] = max(cell.get(name, val), val)
     assert got == {k: (v.get("a"), v.get("b"), starts[k[0]][0] <= k[2] <= starts[k[0]][0] + starts[k[0]][1])
                    for k, v in expected.items()}
+
+
+@settings(max_examples=12, deadline=None)
+@given(starts=st.lists(st.tuples(st.sampled_from(["V", "W"]), st.integers(0, 200)), min_size=1, max_size=25),
+       window=st.sampled_from([5, 30, 3600]))
+def test_fault_recurrence_matches_brute_force(spark, starts, window):
+    import datetime as dt
+    from sparkwell.plans.faults import recurrence
+    base = dt.datetime(2024, 1, 1, 0, 0, 0)
+    rows = [(i, vin, dt.date(2024, 1, 1), base + dt.timedelta(seconds=s), 1) for i, (vin, s) in enumerate(starts)]
+    f = spark.createDataFrame(rows, "fault_id bigint, vin string, dt date, start_time timestamp_ntz, down_t bigint")
+    got = {r.vin: (r.faults, r.recurring_faults) for r in recurrence(f, window_s=window).collect()}
+    expected = {}
+    for i, (vin, s) in enumerate(starts):
+        recurs = any(v == vin and (t < s or (t == s and j < i)) and s - t <= window
+                     for j, (v, t) in enumerate(starts))
+        n, k = expected.get(vin, (0, 0))
+        expected[vin] = (n + 1, k + int(recurs))
+    assert got == expected

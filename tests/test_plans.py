@@ -21,7 +21,8 @@ JOBS = [trips.trip_segment_profile, trips.trip_speed_distribution, faults.fault_
         cycles.cycle_overlaps, signals.signal_flatten, signals.fault_traces, signals.signal_coverage,
         signals.signal_gaps, damper.damper_forces, damper.damper_envelope_exceedance,
         cohort.patient_correction_rejects, cohort.cohort_contingency, association.poisson_lr_test,
-        association.incidence_rate]
+        association.incidence_rate, faults.fault_recurrence, signals.fault_signal_lead_up,
+        trips.trip_duplicate_report]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
