@@ -265,46 +265,57 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def poisson_saturated_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saturated Poisson fit of the at-risk cohort's 2x2 counts: one row per term."""
     return saturated_fit(_cells(spark, tables_dir))
 
 
 def poisson_additive_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Independence (main-effects) Poisson fit of the 2x2 counts: one row per term."""
     return additive_fit(_cells(spark, tables_dir))
 
 
 def poisson_model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deviances, degrees of freedom, log-likelihood and AIC of both Poisson fits."""
     return model_summary(_cells(spark, tables_dir))
 
 
 def poisson_deviance_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted counts and deviance residuals per model and cell."""
     return deviance_residuals(_cells(spark, tables_dir))
 
 
 def poisson_drop_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-term deletion table of the saturated model (only the interaction can go)."""
     return drop_terms(_cells(spark, tables_dir))
 
 
 def poisson_lr_test(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Likelihood-ratio test of saturated against additive, with the chosen model."""
     return lr_test(_cells(spark, tables_dir), alpha)
 
 
 def fisher_exact_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-sided Fisher exact p-value and sample odds ratio of the 2x2 counts."""
     return fisher_test(spark, _cells(spark, tables_dir))
 
 
 def fisher_conditional_odds_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conditional maximum-likelihood odds ratio with its exact 95% interval."""
     return fisher_odds_ratio(spark, _cells(spark, tables_dir))
 
 
 def incidence_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident cancers per 100,000 person-years per study group and overall."""
     return incidence(at_risk_cohort(spark, tables_dir))
 
 
 def cohort_poisson_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person-time Poisson regression of incident cancer on group, sex and age."""
     return person_time_regression(at_risk_cohort(spark, tables_dir))
 
 
 def association_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole study in one row: cells, both fits, both tests and the chosen model."""
     return report(spark, at_risk_cohort(spark, tables_dir))
 
 

@@ -245,39 +245,48 @@ def patient_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def patient_correction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections that cleaning does not apply, with the reason."""
     return correction_rejects(read_table(spark, tables_dir, "patients"),
                               read_table(spark, tables_dir, "corrections"))
 
 
 def patient_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per raw family-history value, compared exactly."""
     return frequency_table(read_table(spark, tables_dir, "patients"))
 
 
 def patient_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, row count, null count and distinct count of every raw patient column."""
     return profile(read_table(spark, tables_dir, "patients"))
 
 
 def negative_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible patients (40 or older, no family history) of groups C and NC."""
     return negative_cohort_of(_clean(spark, tables_dir))
 
 
 def positive_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible patients of every other non-null group."""
     return positive_cohort_of(_clean(spark, tables_dir))
 
 
 def at_risk_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The negative cohort with follow-up and without prevalent cancer."""
     return at_risk_cohort_of(_clean(spark, tables_dir))
 
 
 def cohort_factor_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level tables (sorted position and count) of the at-risk cohort's categories."""
     return factor_levels(at_risk_cohort(spark, tables_dir))
 
 
 def cohort_contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Colonoscopy group by incident cancer counts of the at-risk cohort, four cells."""
     return contingency(at_risk_cohort(spark, tables_dir))
 
 
 def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned patients by study group, cancer status and cancer death."""
     return summary(_clean(spark, tables_dir))
 
 

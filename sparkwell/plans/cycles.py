@@ -124,6 +124,7 @@ def cycle_coverage(matched: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def cycle_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running cycles with re-deliveries resolved: the greatest seq per cycle."""
     return dedup_cycles(read_table(spark, tables_dir, "cycles"))
 
 
@@ -134,19 +135,23 @@ def cycle_windows_job(spark: SparkSession, tables_dir: str, start=None, end=None
 
 
 def cycle_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated closed cycles that overlap another cycle of the same vehicle-day."""
     return overlaps(read_table(spark, tables_dir, "cycles"))
 
 
 def vehicle_awake_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cycles, open cycles and awake seconds per vehicle and day."""
     return awake_time(read_table(spark, tables_dir, "cycles"))
 
 
 def fault_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault with the padded wake time of its earliest enclosing cycle, or null."""
     return faults_with_cycles(read_table(spark, tables_dir, "faults"),
                               read_table(spark, tables_dir, "cycles"))
 
 
 def fault_cycle_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per filing day, faults, faults inside a cycle, and that share."""
     return cycle_coverage(fault_cycles(spark, tables_dir))
 
 

@@ -142,10 +142,12 @@ def _forces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def damper_corner_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damper samples as one row per sample and corner, with the corner's axle."""
     return corner_samples(read_table(spark, tables_dir, "damper_samples"))
 
 
 def damper_grid_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per axle, whether the calibration grid is a complete rectangle."""
     return validate_grid(read_table(spark, tables_dir, "damper_grid"))
 
 
@@ -162,14 +164,17 @@ def damper_forces(spark: SparkSession, tables_dir: str, vins=None, start=None, e
 
 
 def damper_force_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 1st, 50th and 99th force percentiles per corner."""
     return force_quantiles(_forces(spark, tables_dir))
 
 
 def damper_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample forces with every curve set's soft and hard curves, per corner."""
     return overlay(_forces(spark, tables_dir), read_table(spark, tables_dir, "damper_envelopes"))
 
 
 def damper_envelope_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corner and curve set, samples inside, below and above the band."""
     return envelope_exceedance(_forces(spark, tables_dir), read_table(spark, tables_dir, "damper_envelopes"))
 
 

@@ -171,23 +171,28 @@ def _faults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fault_trend_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct faulty vehicles per filing day over the 11 days up to ``as_of``."""
     return fault_trend(_faults(spark, tables_dir), "day", as_of)
 
 
 def fault_trend_weekly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily distinct faulty vehicles summed per ISO week over 111 days up to ``as_of``."""
     return fault_trend(_faults(spark, tables_dir), "week", as_of)
 
 
 def fault_trend_monthly(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily distinct faulty vehicles summed per month over 366 days up to ``as_of``."""
     return fault_trend(_faults(spark, tables_dir), "month", as_of)
 
 
 def fault_vehicle_days(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Faults per vehicle and filing day within an inclusive date range."""
     return vehicle_days(_faults(spark, tables_dir), start, end)
 
 
 def fault_vehicle_day_page(spark: SparkSession, tables_dir: str, number: int = 1,
                            size: int = 20) -> DataFrame:
+    """One page of the vehicle-day list, most faults first, with positions."""
     return vehicle_day_page(_faults(spark, tables_dir), number, size)
 
 
@@ -202,6 +207,7 @@ def fault_details(spark: SparkSession, tables_dir: str, selection: DataFrame | N
 
 
 def daily_fault_totals(spark: SparkSession, tables_dir: str, day=DEFAULT_AS_OF) -> DataFrame:
+    """Vehicles with faults and number of faults on one day (zeros when none)."""
     return day_totals(_faults(spark, tables_dir), day)
 
 
@@ -222,18 +228,22 @@ def daily_fault_details_export(spark: SparkSession, tables_dir: str, day=DEFAULT
 
 
 def fault_downtime_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults, faulty days and downtime per vehicle."""
     return downtime_by_vehicle(_faults(spark, tables_dir))
 
 
 def top_fault_vehicles(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` vehicles with most faults, ranked."""
     return top_vehicles(_faults(spark, tables_dir), k)
 
 
 def fault_recurrence(spark: SparkSession, tables_dir: str, window_s: int = RECURRENCE_WINDOW_S) -> DataFrame:
+    """Per vehicle, faults and faults recurring within ``window_s`` of an earlier one."""
     return recurrence(_faults(spark, tables_dir), window_s)
 
 
 def fault_daily_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults and sketched distinct vehicles per filing day."""
     return daily_distinct_approx(_faults(spark, tables_dir))
 
 

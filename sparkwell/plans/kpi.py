@@ -72,10 +72,12 @@ def read_kpi_table(spark: SparkSession, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline cards: each KPI's latest value, change and trend text."""
     return cards(read_table(spark, tables_dir, "kpi_daily"))
 
 
 def kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each KPI's day-by-day change against the previous loaded day."""
     return history(read_table(spark, tables_dir, "kpi_daily"))
 
 

@@ -313,58 +313,72 @@ def trip_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def trip_segment_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and segment, trips, kilometres and counters per 100 km."""
     return segment_by_vehicle(_clean(spark, tables_dir))
 
 
 def trip_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle, log rows, distinct rows and exact-copy rows."""
     return duplicate_report(read_table(spark, tables_dir, "trips"))
 
 
 def trip_speed_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekday, trips per 10 km/h speed bucket and their share."""
     return speed_distribution(_clean(spark, tables_dir))
 
 
 def trip_duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekday, trips per 1,000 s duration bucket and their share."""
     return duration_distribution(_clean(spark, tables_dir))
 
 
 def trip_day_half_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekday, trips starting in the morning and afternoon, with shares."""
     return day_half_distribution(_clean(spark, tables_dir))
 
 
 def trip_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage-counter totals per day of the month (months merged)."""
     return daily_usage(_clean(spark, tables_dir))
 
 
 def trip_usage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and usage-counter totals per calendar date."""
     return usage_by_date(_clean(spark, tables_dir))
 
 
 def trip_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workday/weekend x AM/PM profile as first published."""
     return segment_profile(_clean(spark, tables_dir))
 
 
 def trip_segment_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The segment profile's six rates as (segment, metric, value) rows."""
     return segment_series(segment_profile(_clean(spark, tables_dir)))
 
 
 def trip_segment_true_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment, counters per 100 km of total distance and unbucketed means."""
     return segment_true_rates(_clean(spark, tables_dir))
 
 
 def trip_purpose_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and shares by purpose (commute, weekend trip, others)."""
     return purpose_distribution(_clean(spark, tables_dir))
 
 
 def trip_weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean distance per weekday and start hour."""
     return weekday_hour_counts(_clean(spark, tables_dir))
 
 
 def trip_vehicle_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle, trips, kilometres, driving hours and usage counters."""
     return vehicle_usage(_clean(spark, tables_dir))
 
 
 def trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate duration and speed percentiles per weekday."""
     return duration_quantiles(_clean(spark, tables_dir))
 
 

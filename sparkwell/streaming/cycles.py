@@ -49,6 +49,7 @@ def read_cycles(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def cycle_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the cycle merge stream over the cycle files until caught up; return the table."""
     work = work_dir or new_work_dir(spark, "cycle_merge")
     run_available(start_cycle_merge(spark, tables_dir, f"{work}/table", f"{work}/checkpoint",
                                     pattern="cycles.parquet"))

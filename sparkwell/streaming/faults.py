@@ -83,6 +83,7 @@ def read_vehicle_days(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def fault_stream_daily_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the fault counter stream until caught up; return the per-day table."""
     work = work_dir or new_work_dir(spark, "fault_daily_stream")
     run_available(start_daily_counts(spark, tables_dir, f"{work}/tables", f"{work}/checkpoint",
                                      pattern="faults.parquet"))
@@ -90,6 +91,7 @@ def fault_stream_daily_counts(spark: SparkSession, tables_dir: str, work_dir: st
 
 
 def fault_vehicle_day_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the deduplicating vehicle-day stream until caught up; return the table."""
     work = work_dir or new_work_dir(spark, "fault_vehicle_day_stream")
     run_available(start_vehicle_day_upsert(spark, tables_dir, f"{work}/table", f"{work}/checkpoint",
                                            pattern="faults.parquet"))

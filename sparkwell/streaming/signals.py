@@ -43,6 +43,7 @@ def read_wide(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def signal_stream_flatten(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the per-second signal stream until caught up; return the wide frame."""
     work = work_dir or new_work_dir(spark, "signal_stream")
     run_available(start_signal_flatten(spark, tables_dir, f"{work}/table", f"{work}/checkpoint",
                                        pattern="signals.parquet"))
