@@ -161,9 +161,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pd.Series([None if lines is None else cut(text, lines) for text, lines in zip(texts, gone)], dtype=object)
 
     # The rows travel as one struct, so no column of theirs can clash with a name used here.
+    # Deletions grow with the documents, so they are never broadcast.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
     gone = stored(gone, "line-deletions")
     text, change = F.col("row")[text_col], F.col("gone").isNotNull()
     shorter = F.when(change, without(F.when(change, text), F.col("gone"))).otherwise(text)
-    return (rows.join(gone, ["id", "version"], "left")
+    return (rows.join(gone.hint("merge"), ["id", "version"], "left")
                 .select(F.col("row").withField(text_col, shorter).alias("row")).select("row.*"))

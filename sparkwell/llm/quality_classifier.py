@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwell.llm.sampling import sample_by_class, unit_hash
@@ -131,30 +132,29 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     return QualityModel(good, bad, tuple(logistic_fit(table[:, 1:], y, weight)), prior, block, level)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``score`` of every row: the probability, from its text alone, that it is good.
+def quality_score(model: QualityModel, text: str | Column) -> Column:
+    """The probability, from a text alone, that it is good; whole texts are read.
 
-    Reads whole texts in one pass without a shuffle. Null and empty texts get the score that
-    the weights give to no evidence. Repeated rows stay repeated, other columns are ignored.
+    Null and empty texts get the score that the weights give to no evidence.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         by = Compressors(model.good, model.bad, model.block, model.level) if model.weights else None
-        for batch in batches:
+        for texts in batches:
             if by:
-                x = np.array([by.features(t.as_py()) for t in batch.column(1)]).reshape(-1, 4)
-                scores = 1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30)))
+                x = np.array([by.features(text) for text in texts]).reshape(-1, 4)
+                yield pd.Series(1 / (1 + np.exp(-np.clip(x @ np.array(model.weights), -30, 30))))
             else:
-                scores = np.full(batch.num_rows, model.prior)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], names=[id_col, "score"])
+                yield pd.Series(np.full(len(texts), float(model.prior)))
 
-    return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {id_type}, score double")
+    return score(text)
+
+
+def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``score`` of every row, in one pass without a shuffle; repeated rows stay repeated."""
+    return docs.select(id_col, quality_score(model, text_col).alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, least: float = 0.3,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``least``; rows without an id always stay."""
-    low = score_quality(docs, model, id_col, text_col).where(F.col("score") < least).select(F.col(id_col).alias("id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
-    return rows.join(low, "id", "left_anti").select("row.*")
+def drop_low_quality(docs: DataFrame, model: QualityModel, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, as they are read."""
+    return docs.where(quality_score(model, text_col) >= least)

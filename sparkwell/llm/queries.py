@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.llm import (decontamination, language_id, line_dedup, packing, quality_classifier, quality_rules,
-                           simhash_dedup, token_shards)
+from sparkwell.llm import (decontamination, html_extraction, language_id, line_dedup, lm_scoring, packing,
+                           quality_classifier, quality_rules, simhash_dedup, token_shards)
 from sparkwell.llm.tokens import tokenizer_file
 from sparkwell.session import new_work_dir
 
@@ -53,6 +53,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def document_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the other documents' n-grams predict every document's words."""
+    return lm_scoring.language_model_scores(table(spark, tables_dir, "documents"))
+
+
 def fitted_quality_model(spark: SparkSession, tables_dir: str) -> quality_classifier.QualityModel:
     """The quality model learnt from the labels; a fifth of the documents is held out."""
     labels = table(spark, tables_dir, "labels").where(fold(5) != 0)
@@ -66,6 +71,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    texts = html_extraction.extract_main_text(pages, html_extraction.fit_content_model())
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_store_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to a new token store, read it back, and return where each document's
     tokens start, how many they are, and their checksum."""

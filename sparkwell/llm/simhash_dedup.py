@@ -165,5 +165,6 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The rows of ``docs`` whose id names their near-duplicate group, and those without an id."""
     groups = near_duplicate_groups(docs, id_col, text_col, shingle, distance)
     others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
+    # The ids grow with the documents, so they are never broadcast.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
-    return rows.join(others, "id", "left_anti").select("row.*")
+    return rows.join(others.hint("merge"), "id", "left_anti").select("row.*")
