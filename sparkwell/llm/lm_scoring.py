@@ -77,7 +77,7 @@ def backoff_scores(totals: np.ndarray, index: np.ndarray, document: np.ndarray,
 
 
 def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3,
-                          backoff: float = 0.4, chunk_words: int = 1_000_000) -> DataFrame:
+                          backoff: float = 0.4, chunk_words: int = 750_000) -> DataFrame:
     """``id_col``, ``n_words``, ``log_score`` (summed over words) and ``word_score`` (its mean) per row.
 
     Words are lower-cased (A-Z) runs of characters other than ASCII white space. All texts
@@ -147,7 +147,9 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
             _, _, grams, index = unpack(row)
             counts = np.bincount(index[index >= 0], minlength=len(grams))
             cuts = np.searchsorted(grams >> np.uint64(GRAM_BITS), np.arange((1 << part_bits) + 1, dtype=np.uint64))
-            yield table([(part, row["chunk"], squeeze(grams[a:b], GRAM_BITS // 8), squeeze(counts[a:b], 4))
+            low = grams & np.uint64((1 << GRAM_BITS) - 1)
+            # The n-grams of a part rise, so the steps between them are sent, which take less room.
+            yield table([(part, row["chunk"], squeeze(np.diff(low[a:b], prepend=np.uint64(0)), GRAM_BITS // 8), squeeze(counts[a:b], 4))
                          for part, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a],
                         ["part", "chunk", "grams", "counts"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
 
@@ -166,7 +168,7 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 yield add(part, held)
                 held = []
             part = row["part"]
-            held.append((row["chunk"], unsqueeze(row["grams"], GRAM_BITS // 8), unsqueeze(row["counts"], 4)))
+            held.append((row["chunk"], np.cumsum(unsqueeze(row["grams"], GRAM_BITS // 8)), unsqueeze(row["counts"], 4)))
         if held:
             yield add(part, held)
 
