@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 from sparkwell.llm.storage import stored
 
 #: Bits of an n-gram's hash that are kept beside the bits that name its part of the count table.
-GRAM_BITS = 40
+GRAM_BITS = 36
+GRAM_BYTES = 5
 
 
 def squeeze(numbers: np.ndarray, width: int) -> bytes:
-    """Unsigned numbers of ``width`` bytes, byte by byte of equal weight, compressed."""
+    """Unsigned numbers of ``width`` bytes, compressed; the bytes of each weight form a block."""
     planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes).tobytes())
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unsqueeze(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(width, -1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(data), np.uint8).reshape(width, -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
     numbers[:, :width] = planes.T
     return numbers.view("<u8").ravel()
@@ -149,7 +152,7 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
             cuts = np.searchsorted(grams >> np.uint64(GRAM_BITS), np.arange((1 << part_bits) + 1, dtype=np.uint64))
             low = grams & np.uint64((1 << GRAM_BITS) - 1)
             # The n-grams of a part rise, so the steps between them are sent, which take less room.
-            yield table([(part, row["chunk"], squeeze(np.diff(low[a:b], prepend=np.uint64(0)), GRAM_BITS // 8), squeeze(counts[a:b], 4))
+            yield table([(part, row["chunk"], squeeze(np.diff(low[a:b], prepend=np.uint64(0)), GRAM_BYTES), squeeze(counts[a:b], 4))
                          for part, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a],
                         ["part", "chunk", "grams", "counts"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
 
@@ -168,7 +171,7 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 yield add(part, held)
                 held = []
             part = row["part"]
-            held.append((row["chunk"], np.cumsum(unsqueeze(row["grams"], GRAM_BITS // 8)), unsqueeze(row["counts"], 4)))
+            held.append((row["chunk"], np.cumsum(unsqueeze(row["grams"], GRAM_BYTES)), unsqueeze(row["counts"], 4)))
         if held:
             yield add(part, held)
 

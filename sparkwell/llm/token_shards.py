@@ -20,11 +20,11 @@ from sparkwell.llm.tokens import chunk_tokenizer
 
 STORE = ("shard bigint, n_tokens array<bigint>, ends array<bigint>, first_rule bigint, symbols binary, "
          "rules binary, lengths binary")
-#: Pairs are first counted by a hash of so many bits; only those in well-filled slots are counted exactly.
-_SLOTS = 18
+#: Pairs are counted in slots named by so many bits of their hash.
+_SLOTS = 16
 
 
-def compress(tokens: np.ndarray, ends: np.ndarray, rounds: int = 4, least: int = 8,
+def compress(tokens: np.ndarray, ends: np.ndarray, rounds: int = 3, least: int = 8,
              rules_a_round: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Replace frequent pairs of neighbouring symbols by new symbols, again and again.
 
@@ -43,18 +43,21 @@ def compress(tokens: np.ndarray, ends: np.ndarray, rounds: int = 4, least: int =
             break
         pairs = (seq[:-1] << 24) ^ seq[1:]
         slot = (pairs * -7046029254386353131 >> (64 - _SLOTS)) & ((1 << _SLOTS) - 1)
-        held = np.bincount(slot, minlength=1 << _SLOTS)
-        enough = max(least, int(np.partition(held, -rules_a_round)[-rules_a_round]))
-        often = np.flatnonzero((held >= enough)[slot] & ~last[:-1])
-        kinds, kind, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        best = np.flatnonzero(counts >= least)
-        best = best[np.argsort(-counts[best], kind="stable")[:rules_a_round]]
+        # Each slot stands for one of the pairs that hash to it; the others may get it in a later round.
+        free = ~last[:-1]
+        kind = np.zeros(1 << _SLOTS, np.int64)
+        kind[slot[free]] = pairs[free]
+        free &= kind[slot] == pairs
+        counts = np.bincount(slot[free], minlength=1 << _SLOTS)
+        best = np.argpartition(-counts, rules_a_round)[:rules_a_round]
+        best = best[counts[best] >= least]
         if not len(best):
             break
-        symbol = np.zeros(len(kinds), np.int64)
+        symbol = np.zeros(1 << _SLOTS, np.int64)
         symbol[best] = made + np.arange(len(best))
-        new = symbol[kind]
-        at, new = often[new > 0], new[new > 0]
+        new = symbol[slot] * free
+        at = np.flatnonzero(new)
+        new = new[at]
         # Of overlapping pairs (neighbouring positions), every other one is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
@@ -63,7 +66,7 @@ def compress(tokens: np.ndarray, ends: np.ndarray, rounds: int = 4, least: int =
         kept = np.ones(len(seq), bool)
         kept[at + 1] = False
         seq, last = seq[kept], last[kept]
-        rules.append(np.stack([kinds[best] >> 24, kinds[best] & 0xFFFFFF], axis=1))
+        rules.append(np.stack([kind[best] >> 24, kind[best] & 0xFFFFFF], axis=1))
         made += len(best)
     return seq, np.flatnonzero(last) + 1, np.concatenate(rules) if rules else np.empty((0, 2), np.int64), first
 
@@ -143,7 +146,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, id_col: str =
          .mapInArrow(shards, f"ids array<{id_type}>, {STORE}").write.parquet(path))
 
 
-def read_token_store(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, id_col: str = "doc_id",
+                     broadcast_shards: int = 100_000) -> DataFrame:
     """Decode a token store: ``id_col``, ``start`` (tokens of all documents before it),
     ``n_tokens`` and ``token_ids`` (little-endian unsigned 32-bit integers), one row per document."""
     store = spark.read.parquet(path)
@@ -170,5 +174,8 @@ def read_token_store(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = store.select("shard", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n).alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    # Sixteen bytes per shard: sent to every task while there are few shards, else joined by shuffle.
+    if store.count() <= broadcast_shards:
+        offsets = F.broadcast(offsets)
     return decoded.join(offsets, "shard").select(
         id_col, (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "token_ids")

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 
+PUNCTUATION = ".,;:!?%$&*#"
 _UNIT = re.compile(r"\s*\S+|\s+")
 
 
@@ -46,14 +47,28 @@ class ChunkTokenizer:
         cache = self._cache
         found = list(map(cache.get, units))
         if None in found:
-            new = list({unit for unit, ids in zip(units, found) if ids is None})
-            fresh = {unit: np.array(e.ids, np.uint32).tobytes()
-                     for unit, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+            fresh = self._encode_new({unit for unit, ids in zip(units, found) if ids is None})
             found = [fresh[unit] if ids is None else ids for unit, ids in zip(units, found)]
-            if len(cache) < self._max_chunks:
-                cache.update(fresh)
         return np.frombuffer(b"".join(found), np.uint32)
 
+    def _encode_new(self, units: set[str]) -> dict[str, bytes]:
+        """Ids of chunks that the cache lacks; punctuation after a letter is encoded apart,
+        as the tokenizers split there too, so that a word is encoded once for all its endings."""
+        cache, stems = self._cache, {}
+        for unit in units:
+            stem = unit.rstrip(PUNCTUATION)
+            if len(stem) < len(unit) and stem[-1:].isalpha():
+                stems[unit] = stem
+        needed = units.difference(stems).union(stems.values(), (unit[len(stem):] for unit, stem in stems.items()))
+        new = [unit for unit in needed if unit not in cache]
+        fresh = {unit: np.array(e.ids, np.uint32).tobytes()
+                 for unit, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        known = {**{unit: cache[unit] for unit in needed if unit in cache}, **fresh}
+        fresh |= {unit: known[stem] + known[unit[len(stem):]] for unit, stem in stems.items()}
+        if len(cache) < self._max_chunks:
+            cache.update(fresh)
+        return fresh
+
 
 @functools.lru_cache(maxsize=1)
 def chunk_tokenizer(path: str) -> ChunkTokenizer:
