@@ -21,7 +21,7 @@ LOCAL_TZ = "+08:00"
 def _epoch_ntz() -> Column:
     return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
-_LOCAL_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_LOCAL_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def parse_local_timestamp(c: ColumnOrName) -> Column:

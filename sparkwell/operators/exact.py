@@ -131,7 +131,8 @@ def tilted_moments(support: DataFrame, t: Table2x2, requests: list[tuple[float,
 
 def fisher_p_value(support: DataFrame, t: Table2x2) -> float:
     """Two-sided p: total probability of tables no more likely than the observed one."""
-    cut = _log_weight_py(t, t.a) + math.log1p(P_VALUE_REL_TOL)
+    # The observed table's weight comes from the same column, so that rounding can't exclude it.
+    cut = support.where(F.col("x") == t.a).first()["lw"] + math.log1p(P_VALUE_REL_TOL)
     return support.agg(F.sum(F.when(F.col("lw") <= F.lit(cut), F.exp("lw")).otherwise(0.0))).first()[0]
 
 

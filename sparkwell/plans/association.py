@@ -10,14 +10,13 @@ works on those cells:
 * the likelihood-ratio test and single-term deletion compare the two fits;
 * Fisher's exact test and the conditional odds ratio sum over the hypergeometric
   support, generated and aggregated by Spark (:mod:`sparkwell.operators.exact`);
-* the person-time Poisson regression on patient rows uses MLlib's iteratively
-  reweighted least squares, which is distributed over the cohort.
+* the person-time Poisson regression is fitted by Newton's method to the cases and
+  person-years that Spark sums per group, sex and age.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +91,7 @@ def fitted_cells(cells: DataFrame) -> DataFrame:
     n = F.sum(y).over(Window.partitionBy())
     row = F.sum(y).over(Window.partitionBy("cln"))
     col = F.sum(y).over(Window.partitionBy("can"))
-    base = cells.select("cln", "can", "y", n.alias("_n"), (row * col / n).alias("_add"))
+    base = cells.select("cln", "can", "y", n.alias("_n"), F.coalesce(F.try_divide(row * col, n), F.lit(0.0)).alias("_add"))
     fits = base.select("cln", "can", "y", "_n", F.inline(F.array(
         F.struct(F.lit("saturated").alias("model"), F.col("y").cast("double").alias("fitted")),
         F.struct(F.lit("additive").alias("model"), F.col("_add").alias("fitted")))))
@@ -205,31 +204,51 @@ def incidence(cohort: DataFrame, per: float = 100_000.0) -> DataFrame:
                                     F.col("cases") / F.col("person_years") * per))
 
 
+def _poisson_newton(x: np.ndarray, cases: np.ndarray, years: np.ndarray, steps: int = 100):
+    """Estimates and standard errors of log rates ``x @ b``, or None where they do not exist."""
+    if not cases.sum():
+        return None
+    centre = np.append(np.zeros(x.shape[1] - 1), np.average(x[:, -1], weights=years))
+    z = x - centre
+    b = np.zeros(x.shape[1])
+    b[0] = np.log(cases.sum() / years.sum())
+    for _ in range(steps):
+        mean = years * np.exp(np.clip(z @ b, -700, 50))
+        information = (z * mean[:, None]).T @ z
+        if np.linalg.matrix_rank(information) < len(b):
+            return None
+        step = np.linalg.solve(information, z.T @ (cases - mean))
+        b = b + step / max(1.0, np.abs(z @ step).max() / 5)
+        if np.abs(step).max() < 1e-10:
+            back = np.eye(len(b))
+            back[0] -= centre  # the intercept at age 0 instead of the mean age
+            covariance = back @ np.linalg.inv(information) @ back.T
+            return back @ b, np.sqrt(np.diag(covariance))
+    return None
+
+
 def person_time_regression(cohort: DataFrame) -> DataFrame:
-    """Poisson regression of incident cancer on colonoscopy group, sex and age, with
-    log person-years as offset, fitted by MLlib over the patient rows."""
-    spark = cohort.sparkSession
-    rows = (cohort.filter(F.col("sex").isin("F", "M") & F.col("age_baseline").isNotNull()
-                          & (F.col("months_followup") > 0))
-                  .select((F.col("cancer") == "incident").cast("double").alias("y"),
-                          (F.col("pt_group_ted") == "C").cast("double").alias("clnYes"),
-                          (F.col("sex") == "M").cast("double").alias("sexM"),
-                          F.col("age_baseline").cast("double").alias("age_baseline"),
-                          F.log(F.col("months_followup") / 12.0).alias("offset")))
-    schema = "term string, estimate double, std_error double, z double, p_value double"
+    """Poisson regression of incident cancer on colonoscopy group, sex and age, with log
+    person-years as offset.
+
+    Patients with the same group, sex and age in years enter the likelihood only through
+    their cases and person-years, so Spark sums those and the few hundred sums are fitted by
+    Newton's method. Where no estimate exists (no cases, a group or sex without cases or
+    without patients), the steps do not settle or the information matrix is singular, and
+    every value is null.
+    """
     terms = ["(Intercept)", "clnYes", "sexM", "age_baseline"]
-    stats = rows.agg(F.sum("y").alias("cases"), F.count(F.lit(1)).alias("n")).first()
-    if not stats.n or not stats.cases:
-        return spark.createDataFrame([(t, None, None, None, None) for t in terms], schema)
-    data = VectorAssembler(inputCols=["clnYes", "sexM", "age_baseline"], outputCol="features").transform(rows)
-    glm = GeneralizedLinearRegression(family="poisson", link="log", labelCol="y", offsetCol="offset",
-                                      maxIter=50, tol=1e-10, regParam=0.0)
-    model = glm.fit(data)
-    s = model.summary
-    est = [model.intercept, *model.coefficients.toArray().tolist()]
-    se = [s.coefficientStandardErrors[-1], *s.coefficientStandardErrors[:-1]]
-    out = spark.createDataFrame([(t, float(e), float(x)) for t, e, x in zip(terms, est, se)],
-                                "term string, estimate double, std_error double")
+    rows = (cohort.filter(F.col("sex").isin("F", "M") & F.col("age_baseline").isNotNull() & (F.col("months_followup") > 0))
+                  .groupBy((F.col("pt_group_ted") == "C").cast("double").alias("clnYes"),
+                           (F.col("sex") == "M").cast("double").alias("sexM"),
+                           F.col("age_baseline").cast("double").alias("age"))
+                  .agg(F.sum((F.col("cancer") == "incident").cast("double")).alias("cases"),
+                       F.sum(F.col("months_followup") / 12.0).alias("years")))
+    sums = np.array([[0.0 if v is None else v for v in r] for r in rows.collect()]).reshape(-1, 5)
+    fit = _poisson_newton(np.column_stack([np.ones(len(sums)), sums[:, :3]]), sums[:, 3], sums[:, 4])
+    values = [(None, None)] * len(terms) if fit is None else list(zip(*(v.tolist() for v in fit)))
+    out = cohort.sparkSession.createDataFrame([(t, e, s) for t, (e, s) in zip(terms, values)],
+                                              "term string, estimate double, std_error double")
     return _with_tests(out)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def export_csv(indexed: DataFrame, path: str, index_col: str = "row_index") -> str:
@@ -14,13 +15,14 @@ def export_csv(indexed: DataFrame, path: str, index_col: str = "row_index") -> s
     name order gives the rows in index order. Each part repeats the header line.
     """
     ordered = indexed.repartitionByRange(index_col).sortWithinPartitions(index_col)
-    ordered = ordered.withColumnRenamed(index_col, "")
+    # As text, a time shows a fraction of a second only where it has one.
+    times = {f.name: F.col(f.name).cast("string") for f in ordered.schema if f.dataType.typeName().startswith("timestamp")}
+    ordered = ordered.withColumns(times).withColumnRenamed(index_col, "")
     (ordered.write.mode("overwrite")
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("nullValue", "")
             .option("emptyValue", "")
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .option("dateFormat", "yyyy-MM-dd")
             .csv(path))
     return path

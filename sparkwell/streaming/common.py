@@ -22,6 +22,14 @@ def stream_files(spark: SparkSession, landing_dir: str, table: str, pattern: str
     return reader.parquet(landing_dir)
 
 
+def table_files(tables_dir: str, table: str) -> str:
+    """A path for :func:`stream_files` that names the table whether it is one file or a folder of part files.
+
+    A file source takes no plain file path; a pattern that matches only the table's name does for both.
+    """
+    return f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure, if any."""
     query.awaitTermination()

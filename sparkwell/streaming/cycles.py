@@ -17,7 +17,7 @@ from sparkwell.operators.merge import BATCH_COLUMN, read_batches
 from sparkwell.plans.cycles import CYCLE_KEY, dedup_cycles
 from sparkwell.session import new_work_dir
 from sparkwell.sources.tables import SCHEMAS
-from sparkwell.streaming.common import run_available, stream_files
+from sparkwell.streaming.common import run_available, stream_files, table_files
 
 
 def start_cycle_merge(spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
@@ -51,6 +51,6 @@ def read_cycles(spark: SparkSession, table_root: str) -> DataFrame:
 def cycle_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the cycle merge stream over the cycle files until caught up; return the table."""
     work = work_dir or new_work_dir(spark, "cycle_merge")
-    run_available(start_cycle_merge(spark, tables_dir, f"{work}/table", f"{work}/checkpoint",
-                                    pattern="cycles.parquet"))
+    run_available(start_cycle_merge(spark, table_files(tables_dir, "cycles"), f"{work}/table", f"{work}/checkpoint",
+                                    pattern="*"))
     return read_cycles(spark, f"{work}/table")

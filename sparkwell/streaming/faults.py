@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparkwell.operators.merge import BATCH_COLUMN, read_batches, write_batch
 from sparkwell.operators.relational import latest_per_key
 from sparkwell.session import new_work_dir
-from sparkwell.streaming.common import run_available, stream_files
+from sparkwell.streaming.common import run_available, stream_files, table_files
 
 PAIR_SCHEMA = "dt date, vin string, n bigint"
 DAILY_SCHEMA = "dt date, faults bigint, vehicles bigint"
@@ -85,14 +85,14 @@ def read_vehicle_days(spark: SparkSession, table_root: str) -> DataFrame:
 def fault_stream_daily_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the fault counter stream until caught up; return the per-day table."""
     work = work_dir or new_work_dir(spark, "fault_daily_stream")
-    run_available(start_daily_counts(spark, tables_dir, f"{work}/tables", f"{work}/checkpoint",
-                                     pattern="faults.parquet"))
+    run_available(start_daily_counts(spark, table_files(tables_dir, "faults"), f"{work}/tables", f"{work}/checkpoint",
+                                     pattern="*"))
     return read_daily(spark, f"{work}/tables")
 
 
 def fault_vehicle_day_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the deduplicating vehicle-day stream until caught up; return the table."""
     work = work_dir or new_work_dir(spark, "fault_vehicle_day_stream")
-    run_available(start_vehicle_day_upsert(spark, tables_dir, f"{work}/table", f"{work}/checkpoint",
-                                           pattern="faults.parquet"))
+    run_available(start_vehicle_day_upsert(spark, table_files(tables_dir, "faults"), f"{work}/table", f"{work}/checkpoint",
+                                           pattern="*"))
     return read_vehicle_days(spark, f"{work}/table")

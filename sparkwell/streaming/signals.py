@@ -16,7 +16,7 @@ from sparkwell.functions import epoch_to_local
 from sparkwell.operators.merge import read_batches, write_batch
 from sparkwell.plans.signals import CYCLE_COLS, DEFAULT_SIGNALS, flatten
 from sparkwell.session import new_work_dir
-from sparkwell.streaming.common import run_available, stream_files
+from sparkwell.streaming.common import run_available, stream_files, table_files
 
 _WIDE_SCHEMA = ", ".join(["vin string", "arouse_time bigint", "sleep_time bigint", "collect_time bigint",
                           *[f"{s} double" for s in DEFAULT_SIGNALS]])
@@ -45,6 +45,6 @@ def read_wide(spark: SparkSession, table_root: str) -> DataFrame:
 def signal_stream_flatten(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the per-second signal stream until caught up; return the wide frame."""
     work = work_dir or new_work_dir(spark, "signal_stream")
-    run_available(start_signal_flatten(spark, tables_dir, f"{work}/table", f"{work}/checkpoint",
-                                       pattern="signals.parquet"))
+    run_available(start_signal_flatten(spark, table_files(tables_dir, "signals"), f"{work}/table", f"{work}/checkpoint",
+                                       pattern="*"))
     return read_wide(spark, f"{work}/table")

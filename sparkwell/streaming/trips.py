@@ -10,7 +10,7 @@ from sparkwell.operators.merge import read_batches, write_batch
 from sparkwell.plans.trips import clean_trips, reject_trips
 from sparkwell.session import new_work_dir
 from sparkwell.sources.tables import SCHEMAS
-from sparkwell.streaming.common import run_available, stream_files
+from sparkwell.streaming.common import run_available, stream_files, table_files
 
 CLEAN_SCHEMA = ("trip_id bigint, vin string, datetime timestamp_ntz, year int, month int, day int, "
                 "hour int, weekday int, distance_km double, duration_s double, avg_speed double, "
@@ -49,6 +49,6 @@ def trip_stream_ingest(spark: SparkSession, tables_dir: str, work_dir: str | Non
     """Run the ingest stream over the trip files of ``tables_dir`` until caught up and
     return the cleaned table."""
     work = work_dir or new_work_dir(spark, "trip_stream")
-    run_available(start_trip_ingest(spark, tables_dir, f"{work}/tables", f"{work}/checkpoint",
-                                    pattern="trips.parquet"))
+    run_available(start_trip_ingest(spark, table_files(tables_dir, "trips"), f"{work}/tables", f"{work}/checkpoint",
+                                    pattern="*"))
     return read_clean(spark, f"{work}/tables")
