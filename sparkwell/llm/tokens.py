@@ -33,12 +33,16 @@ class ChunkTokenizer:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._cache: dict[str, bytes] = {}
+        # A tokenizer that ignores case needs each word once only.
+        self._folds = self._tokenizer.encode("A B").ids == self._tokenizer.encode("a b").ids
         self._max_chunks = max_chunks
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers, without special tokens added."""
         if not text:
             return np.empty(0, np.uint32)
+        if self._folds and text.isascii() and "<|" not in text:  # special tokens keep their case
+            text = text.lower()
         if "  " in text or text[0] == " " or text[-1] == " ":
             units = _UNIT.findall(text)
         else:
