@@ -28,12 +28,13 @@ def export_csv(indexed: DataFrame, path: str, index_col: str = "row_index") -> s
     return path
 
 
-def read_csv(spark, path: str, schema: str, null_value: str = "NA", header: bool = True):
+def read_csv(spark, path: str, schema: str, null_value: str = "NA", header: bool = True, **options):
     """Read CSV files with a header into the declared ``schema``.
 
     ``null_value`` is the text that stands for a missing cell ('NA' in files written by
     R); an empty field is also read as null. Types are never inferred, so a column's
-    type does not depend on which rows happen to be sampled.
+    type does not depend on which rows happen to be sampled. ``options`` are further reader
+    options, such as ``multiLine`` for cells with line breaks.
     """
     return (spark.read.schema(schema)
                  .option("header", header)
@@ -42,4 +43,5 @@ def read_csv(spark, path: str, schema: str, null_value: str = "NA", header: bool
                  .option("mode", "PERMISSIVE")
                  .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
                  .option("dateFormat", "yyyy-MM-dd")
+                 .options(**options)
                  .csv(path))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["trips", "kpi_daily", "faults", "cycles", "signals", "damper_samples", "damper_grid",
-          "damper_envelopes", "patients", "outcome_lists", "corrections"]
+          "damper_envelopes", "patients", "outcome_lists", "corrections", "patient_sheet"]
 
 
 def data_root() -> str:
