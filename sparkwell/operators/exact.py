@@ -137,7 +137,7 @@ def fisher_p_value(support: DataFrame, t: Table2x2) -> float:
 
 
 def conditional_odds_ratio(support: DataFrame, t: Table2x2, conf_level: float = 0.95,
-                           bound: float = 40.0, points: int = 64, rounds: int = 4
+                           points: int = 64, rounds: int = 4
                            ) -> tuple[float | None, float | None, float | None]:
     """Conditional maximum-likelihood odds ratio and its exact two-sided interval.
 
@@ -147,6 +147,9 @@ def conditional_odds_ratio(support: DataFrame, t: Table2x2, conf_level: float =
     """
     lo, hi = t.support
     alpha = (1.0 - conf_level) / 2.0
+    # Neighbouring tables' weights differ by a factor of n squared at most, so beyond this log odds
+    # ratio nearly all probability lies at an end of the support, and no root is left.
+    bound = 2.0 * math.log(t.n + 1.0) - math.log(alpha) + 1.0
     # Each root: the moment it needs and the increasing function of theta to zero.
     targets = {
         "mle": ("mean", lambda v: v - t.a),
