@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.operators.interpolation import grid_cells, linear_at, read_small, segment_index, with_bilinear
+from sparkwell.operators.interpolation import with_bilinear, with_curves
 from sparkwell.operators.relational import in_date_range
 from sparkwell.sources.tables import read_table
 
@@ -53,50 +53,31 @@ def _with_force(forces_df: DataFrame) -> DataFrame:
 def forces(samples: DataFrame, grid: DataFrame) -> DataFrame:
     """Force per sample and corner, bilinear in (current, velocity) on the axle's grid.
 
-    The grid is read once (refused beyond the size limit or when an axle's grid is not
-    a complete rectangle), turned into a cell table and broadcast for the lookup.
+    Raises ``ValueError`` when an axle's grid is not a complete rectangle.
     """
-    cells = grid_cells(samples.sparkSession, read_small(grid), "axle", "cur", "vel", "force")
-    return (with_bilinear(corner_samples(samples), cells, "axle", "cur", "vel", "force")
+    return (with_bilinear(corner_samples(samples), grid, "axle", "cur", "vel", "force", "force")
             .select("sample_id", "vin", "dt", "corner", "vel", "cur", "force"))
 
 
-def load_curves(envelopes: DataFrame) -> dict[str, dict[str, list[float]]]:
-    """Reference curves per curve set, ascending in x, read after a size check."""
-    rows = read_small(envelopes)
-    sets: dict[str, list] = {}
-    for r in rows:
-        sets.setdefault(r.curve_set, []).append(r)
-    return {name: {k: [getattr(r, k) for r in sorted(pts, key=lambda r: r.x)]
-                   for k in ("x", "y1", "y2", "y3", "y4")}
-            for name, pts in sets.items()}
+def axle_curves(envelopes: DataFrame) -> DataFrame:
+    """Soft and hard reference forces per axle, curve set and velocity."""
+    rows = [F.struct(F.lit(axle).alias("axle"), F.col(soft).alias("soft"), F.col(hard).alias("hard"))
+            for axle, (soft, hard) in CURVE_COLUMNS.items()]
+    return envelopes.select("curve_set", F.col("x").alias("vel"), F.inline(F.array(*rows)))
 
 
-def envelope_exceedance(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """Per corner and curve set: samples inside, below and above the soft-hard band.
+def with_reference_forces(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Samples that have a force, once per curve set, with the set's ``soft`` and ``hard``
+    force for the corner's axle at the sample's velocity."""
+    axle = F.when(F.col("corner").isin([c for c, a, _ in CORNERS if a == "front"]), "front").otherwise("rear")
+    return with_curves(_with_force(forces_df).withColumn("axle", axle), axle_curves(envelopes),
+                       "axle", "curve_set", "vel", ["soft", "hard"])
 
-    The reference curves (a small table) become piecewise-linear expressions; each
-    sample yields one row per curve set through a generator, with its axle's soft and
-    hard force at its velocity, and the counts combine map-side. No join is needed.
-    """
-    curves = load_curves(envelopes)
-    front = F.col("corner").isin("FL", "FR")
-    rows = _with_force(forces_df).select("corner", "force", "vel")
-    per_set = []
-    for k, (name, c) in enumerate(curves.items()):
-        xs = c["x"]
-        vc, idx = f"_v{k}", f"_i{k}"
-        rows = rows.withColumn(vc, F.least(F.greatest(F.col("vel"), F.lit(float(xs[0]))), F.lit(float(xs[-1]))))
-        rows = rows.withColumn(idx, segment_index(F.col(vc), xs))
-
-        def at(ys, vc=vc, idx=idx, xs=xs):
-            return linear_at(F.col(vc), F.col(idx), xs, ys)
-        soft = F.when(front, at(c["y1"])).otherwise(at(c["y3"]))
-        hard = F.when(front, at(c["y2"])).otherwise(at(c["y4"]))
-        per_set.append(F.struct(F.lit(name).alias("curve_set"), soft.alias("soft"), hard.alias("hard")))
-    rows = rows.select("corner", "force", F.inline(F.array(*per_set)))
+
+def envelope_exceedance(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Per corner and curve set: samples inside, below and above the soft-hard band."""
     lo, hi = F.least("soft", "hard"), F.greatest("soft", "hard")
-    return (rows.groupBy("corner", "curve_set")
+    return (with_reference_forces(forces_df, envelopes).groupBy("corner", "curve_set")
                 .agg(F.count(F.lit(1)).alias("samples"),
                      F.count_if((F.col("force") >= lo) & (F.col("force") <= hi)).alias("inside"),
                      F.count_if(F.col("force") < lo).alias("below"),
@@ -137,10 +118,6 @@ def force_quantiles(forces_df: DataFrame, accuracy: int = 10_000) -> DataFrame:
 # Jobs over a tables folder
 # ---------------------------------------------------------------------------------------
 
-def _forces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forces(read_table(spark, tables_dir, "damper_samples"), read_table(spark, tables_dir, "damper_grid"))
-
-
 def damper_corner_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damper samples as one row per sample and corner, with the corner's axle."""
     return corner_samples(read_table(spark, tables_dir, "damper_samples"))
@@ -165,17 +142,20 @@ def damper_forces(spark: SparkSession, tables_dir: str, vins=None, start=None, e
 
 def damper_force_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 1st, 50th and 99th force percentiles per corner."""
-    return force_quantiles(_forces(spark, tables_dir))
+    return force_quantiles(damper_forces(spark, tables_dir))
 
 
-def damper_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sample forces with every curve set's soft and hard curves, per corner."""
-    return overlay(_forces(spark, tables_dir), read_table(spark, tables_dir, "damper_envelopes"))
+def damper_overlay(spark: SparkSession, tables_dir: str, vins=None, start=None, end=None,
+                   corners=None) -> DataFrame:
+    """Forces of the chosen samples with every curve set's soft and hard curves, per chosen corner."""
+    out = overlay(damper_forces(spark, tables_dir, vins, start, end),
+                  read_table(spark, tables_dir, "damper_envelopes"))
+    return out if corners is None else out.filter(F.col("corner").isin(list(corners)))
 
 
 def damper_envelope_exceedance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corner and curve set, samples inside, below and above the band."""
-    return envelope_exceedance(_forces(spark, tables_dir), read_table(spark, tables_dir, "damper_envelopes"))
+    return envelope_exceedance(damper_forces(spark, tables_dir), read_table(spark, tables_dir, "damper_envelopes"))
 
 
 # ---------------------------------------------------------------------------------------
