@@ -65,8 +65,8 @@ def with_bilinear(df: DataFrame, grid: DataFrame, key: str, x: str, y: str, z: s
     or an unknown key gives null. One aggregate over the grid checks it first: a grid with
     missing or repeated points, or fewer than 2 x 2, raises ``ValueError``.
     """
-    sides = grid.groupBy(key).agg(F.count(F.lit(1)).alias("points"), F.count_distinct(x).alias("nx"),
-                                  F.count_distinct(y).alias("ny"), F.count_distinct(x, y).alias("pairs"))
+    sides = grid.groupBy(key).agg(F.count(F.lit(1)).alias("points"), F.size(F.collect_set(x)).alias("nx"),
+                                  F.size(F.collect_set(y)).alias("ny"), F.size(F.collect_set(F.struct(x, y))).alias("pairs"))
     complete = ((F.col("points") == F.col("pairs")) & (F.col("points") == F.col("nx") * F.col("ny"))
                 & (F.least("nx", "ny") >= 2))
     checked = sides.agg(F.bool_and(complete).alias("complete"), F.max(F.greatest("nx", "ny")).alias("knots")).first()

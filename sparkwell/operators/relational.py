@@ -92,3 +92,13 @@ def in_date_range(df: DataFrame, start=None, end=None, col: str = "dt") -> DataF
     if end is not None:
         df = df.filter(F.col(col) <= F.lit(end).cast("date"))
     return df
+
+
+def select_runs(df: DataFrame, start=None, end=None, vins=None, sigs=None) -> DataFrame:
+    """Rows of the chosen days (inclusive), vehicles and signal names; None means all.
+
+    Plain comparisons on stored columns, which reach the Parquet scan."""
+    df = in_date_range(df, start, end)
+    if vins is not None:
+        df = df.filter(F.col("vin").isin(list(vins)))
+    return df if sigs is None else df.filter(F.col("sig_name").isin(list(sigs)))

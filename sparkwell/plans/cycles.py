@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkwell.functions import local_to_epoch
 from sparkwell.functions.timecols import LOCAL_TZ
 from sparkwell.operators.intervals import BUCKET_S, bucket_of
-from sparkwell.operators.relational import check_date_range, in_date_range, latest_per_key
+from sparkwell.operators.relational import latest_per_key, select_runs
 from sparkwell.sources.tables import read_or_empty, read_table
 
 # Seconds added before a cycle's wake time and after its sleep time.
@@ -37,11 +37,7 @@ def cycle_windows(cycles: DataFrame, start=None, end=None, vins=None, pad_s: int
     ``arouse_time = epoch(start_time) - pad``, ``sleep_time = epoch(end_time) + pad``
     (null for an open cycle). Deliveries are kept as they are.
     """
-    check_date_range(start, end)
-    df = in_date_range(cycles, start, end)
-    if vins is not None:
-        df = df.filter(F.col("vin").isin(list(vins)))
-    return df.select("seq", "vin",
+    return select_runs(cycles, start, end, vins).select("seq", "vin",
                      (local_to_epoch("start_time", tz) - pad_s).alias("arouse_time"),
                      (local_to_epoch("end_time", tz) + pad_s).alias("sleep_time"),
                      "dt")
@@ -144,10 +140,11 @@ def vehicle_awake_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return awake_time(read_table(spark, tables_dir, "cycles"))
 
 
-def fault_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every fault with the padded wake time of its earliest enclosing cycle, or null."""
-    return faults_with_cycles(read_table(spark, tables_dir, "faults"),
-                              read_table(spark, tables_dir, "cycles"))
+def fault_cycles(spark: SparkSession, tables_dir: str, start=None, end=None, vins=None) -> DataFrame:
+    """Faults of the chosen days and vehicles (default: all) with the padded wake time of the
+    earliest enclosing cycle, or null."""
+    return faults_with_cycles(select_runs(read_table(spark, tables_dir, "faults"), start, end, vins),
+                              select_runs(read_table(spark, tables_dir, "cycles"), start, end, vins))
 
 
 def fault_cycle_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def telemetry_daily_refresh(spark: SparkSession, tables_dir: str, as_of=faults.D
     """Refresh every fleet dashboard output for the reference date ``as_of``: KPI cards,
     fault trends, the vehicle-day list and its first page, the day's report with CSV
     exports, cycle matching, traces and signal statistics of the day's faults, and the
-    damper force views."""
+    day's damper force views."""
     out_dir = out_dir or new_work_dir(spark, f"telemetry_{as_of}")
     day = _dt.date.fromisoformat(str(as_of))
     kpi_daily = read_table(spark, tables_dir, "kpi_daily")
@@ -83,7 +83,7 @@ def telemetry_daily_refresh(spark: SparkSession, tables_dir: str, as_of=faults.D
     signals.fault_traces_of(day_faults, signal_rows.filter(F.col("dt") == F.lit(day))) \
         .write.mode("overwrite").parquet(traces_path)
     forces_path = f"{out_dir}/damper_forces"
-    damper.forces(samples, grid).write.mode("overwrite").parquet(forces_path)
+    damper.forces(samples.filter(F.col("dt") == F.lit(day)), grid).write.mode("overwrite").parquet(forces_path)
     traces, forces = spark.read.parquet(traces_path), spark.read.parquet(forces_path)
 
     export_csv(faults.day_vehicle_counts(fault_rows, day).select("row_index", "vin", "dt", "times"),

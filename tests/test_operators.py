@@ -19,7 +19,7 @@ def test_covered_seconds_matches_set_union(spark, rows, size):
     expected = {}
     for k, s, d in (rows or [("a", 0, 0)]):
         expected.setdefault(k, set()).update(range(s, s + d))
-    assert {k: v for k, v in got.items()} == {k: len(v) for k, v in expected.items() if v}
+    assert got == {k: len(v) for k, v in expected.items()}  # groups of empty intervals give 0
 
 
 @settings(max_examples=12, deadline=None)

@@ -43,11 +43,25 @@ def test_columns_are_pruned_at_the_scan(spark, sf_dir):
     assert "num_touchpad" not in scan and "vin" not in scan
 
 
+def shuffles(df) -> list[str]:
+    """Lines of the plan's tree down to each shuffle, from the result towards the scans."""
+    return plan_text(df).split("\n\n")[0].split("Exchange")
+
+
 def test_signal_expansion_shuffles_runs_not_seconds(spark, sf_dir):
-    tree = plan_text(signals.signal_flatten(spark, sf_dir)).split("\n\n")[0].splitlines()
-    exchanges = [i for i, line in enumerate(tree) if "Exchange" in line]
-    # two shuffles of compact runs (merging copies, then placing them by cycle and hour);
-    # the expansion to seconds and the per-second maxima sit above the last one
-    assert len(exchanges) == 2
-    above = "\n".join(tree[:exchanges[0]])
-    assert "Generate" in above and above.count("HashAggregate") == 2
+    parts = shuffles(signals.signal_flatten(spark, sf_dir))
+    # one shuffle of compact runs; the expansion and the per-second maxima sit above it
+    assert len(parts) == 2
+    assert parts[0].count("Generate") == 2 and "HashAggregate" in parts[0]
+
+
+def test_signal_coverage_shuffles_runs_once(spark, sf_dir):
+    # the pieces of every hour, then one row of sums per hour
+    assert len(shuffles(signals.signal_coverage(spark, sf_dir))) == 3
+    assert len(shuffles(signals.signal_gaps(spark, sf_dir))) == 4
+
+
+def test_trace_selection_reaches_both_scans(spark, sf_dir):
+    text = plan_text(signals.fault_traces(spark, sf_dir, ["gear_pos"], "2024-02-01", "2024-02-02", ["A"]))
+    scans = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert len(scans) == 2 and all("(dt," in line and "(vin,A)" in line for line in scans)
