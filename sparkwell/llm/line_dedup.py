@@ -1,9 +1,10 @@
-"""Removes passages that an earlier document already holds, by aligning documents line by line."""
+"""Removes passages that an earlier document already holds, by aligning documents word by word."""
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 from sparkwell.llm.storage import stored
 
+#: Bytes between ASCII white space, as ``bytes.split`` finds them.
+WORD = re.compile(rb"\S+")
+
 
 def anchors(a: Sequence[int], b: Sequence[int], lo: tuple[int, int], hi: tuple[int, int]) -> list[tuple[int, int]]:
     """Patience anchors of ``a[lo:hi]`` and ``b[lo:hi]``: lines that occur once in each, the
@@ -86,26 +90,82 @@ def shared_lines(later: Sequence[int], words: Sequence[int], earlier: Sequence[i
             block = []
         block.append(i)
         before = (i, j)
-    known = {tuple(earlier[j:e]) for j, e in enumerate(stretches(earlier_words, min_words)) if e}
-    for i, e in enumerate(stretches(words, min_words)):
-        if e and not (i in out and e - 1 in out) and tuple(later[i:e]) in known:
+    kept = np.ones(len(later) + 1, np.int64)
+    kept[[*out, -1]] = 0
+    kept = np.cumsum(kept) - kept
+    left = [(i, e) for i, e in enumerate(stretches(words, min_words)) if e and kept[e] > kept[i]]
+    known = {tuple(earlier[j:e]) for j, e in enumerate(stretches(earlier_words, min_words)) if e} if left else set()
+    for i, e in left:
+        if tuple(later[i:e]) in known:
             out.update(range(i, e))
     return sorted(out)
 
 
+def over_runs(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each run of ``size`` values, the ``join`` of two shorter runs that cover it, and so on."""
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        values = join(values[:-step], values[step:])
+        length += step
+    return values
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        both = a * np.uint64(0x9E3779B97F4A7C15) + b
+        return both ^ both >> np.uint64(31)
+    return over_runs(words, size, mixed)
+
+
+def passage_marks(words: np.ndarray, min_words: int) -> np.ndarray:
+    """For each run of ``min_words`` words, the least hash of the runs half as long in it.
+
+    Equal runs have equal marks, and neighbouring runs mostly share one.
+    """
+    half = (min_words + 1) // 2
+    return over_runs(run_hashes(words, half), min_words - half + 1, np.minimum)
+
+
+def without_words(text: str, spans: Sequence[int]) -> str:
+    """``text`` without the words of ``spans``, which are starts and ends by turns.
+
+    Of the white space around a gap one side stays: a line break if there is one.
+    """
+    data = text.encode()
+    at = [m.span() for m in WORD.finditer(data)]
+    runs: list[list[int]] = []
+    for start, end in sorted(zip(spans[::2], spans[1::2])):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
+        else:
+            runs.append([start, end])
+    if runs == [[0, len(at)]]:
+        return ""
+    out, done = [], 0
+    for start, end in runs:
+        left, right = at[start - 1][1] if start else 0, at[end][0] if end < len(at) else len(data)
+        before, after = data[left:at[start][0]], data[at[end - 1][1]:right]
+        out += [data[done:left], after if end == len(at) or start and b"\n" in after and b"\n" not in before else before]
+        done = right
+    return b"".join([*out, data[done:]]).decode()
+
+
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_words: int = 50) -> DataFrame:
-    """Delete from each text the blocks of lines that a document with a smaller id already has.
+    """Delete from each text the passages that a document with a smaller id already has.
 
-    A block is a run of whole lines, equal but for white space at their ends, with at least
-    ``min_words`` words. Returns ``docs`` with every row and column, ``text_col`` shortened;
-    a text that only repeats earlier ones becomes empty.
+    A passage is a run of at least ``min_words`` equal words, wherever it begins and ends in a
+    line and whatever the white space between its words. Returns ``docs`` with every row and
+    column, ``text_col`` shortened; a text that only repeats earlier ones becomes empty.
 
-    A line's hash covers the lines after it up to ``min_words`` words, which makes it rare:
-    a short line that thousands of documents share links nothing by itself. Each hash links
-    the documents that hold it to the earliest one, never all to all, so the links grow with
-    the text; the earliest holder of a passage keeps it. Linked pairs are aligned and the
-    common blocks deleted from the later document.
+    Of texts with the same words, only the first is compared with others. Marks, of which a
+    text has about one per ``min_words / 4`` words, tell which parts of which documents can be
+    repeated, and only there every run of ``min_words`` words is hashed.
+    Each hash links the documents that hold it to the earliest one, never all to all, so the
+    links grow with the text; the earliest holder of a passage keeps it. Linked pairs are
+    aligned and the common passages deleted from the later document.
 
     Null and empty texts, rows without an id and rows equal in id and text pass as they
     are towards each other; rows with one id and different texts count as different
@@ -113,57 +173,84 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashes(found: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+
+    def lists(rows: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, rows)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, np.empty(0, np.uint64)]).view(np.int64)))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, words, rare = [], [], []
-            for text in batch.column(1):
-                raw = [line.strip() for line in text.as_py().encode().split(b"\n")]
-                hashes = [xxhash.xxh3_64_intdigest(line) - (1 << 63) if line else 0 for line in raw]
-                counts = [len(line.split()) for line in raw]
-                lines.append(hashes)
-                words.append(counts)
-                rare.append(list({xxhash.xxh3_64_intdigest(np.array(hashes[i:e], np.int64)) - (1 << 63)
-                                  for i, e in enumerate(stretches(counts, min_words)) if e}))
+            sizes, same, marks = [], [], []
+            for text in batch.column(2):
+                words = hashes(text.as_py().encode().split())
+                found = passage_marks(words, min_words)
+                sizes.append(len(words))
+                same.append(xxhash.xxh3_128_digest(words))
+                marks.append(np.unique(found[np.flatnonzero(np.diff(found, append=~found[-1:]))]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(lines, pa.list_(pa.int64())),
-                 pa.array(words, pa.list_(pa.int32())), pa.array(rare, pa.list_(pa.int64()))],
-                names=["id", "version", "lines", "words", "rare"])
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
-    hashed = stored(texts.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        scan, f"id {id_type}, version bigint, lines array<bigint>, words array<int>, rare array<bigint>"),
-        "line-hashes")
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), lists(marks)],
+                names=["id", "version", "n_words", "same", "marks"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [hashes(text.as_py().encode().split()) for text in batch.column(2)]
+            runs = [np.unique(run_hashes(w, min_words)[np.isin(passage_marks(w, min_words), shared.values.to_numpy().view(np.uint64))])
+                    for w, shared in zip(words, batch.column(3))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(words), lists(runs)],
+                                             names=["id", "version", "words", "runs"])
+
+    def held_by_several(holders: DataFrame) -> DataFrame:
+        """Each holder of a hash that another document has too, with the first document that has it."""
+        first = holders.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
+        return holders.join(first.drop("last"), "hash")
+
     doc = F.struct("id", "version")
-    holders = hashed.select(doc.alias("doc"), F.explode("rare").alias("hash"))
-    first = holders.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first != last")
-    pairs = holders.join(first, "hash").where("doc.id > first.id OR doc.id = first.id AND doc != first").select(
-        "doc", "first").distinct()
-    side = hashed.dropDuplicates(["id", "version"]).select(doc.alias("doc"), "lines", "words")
-    both = pairs.join(side, "doc").join(
-        side.select(F.col("doc").alias("first"), F.col("lines").alias("old"), F.col("words").alias("old_words")), "first")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")).where(
+        "id IS NOT NULL AND text IS NOT NULL")
+    marked = stored(texts.mapInArrow(
+        mark, f"id {id_type}, version bigint, n_words bigint, same binary, marks array<bigint>"), "passage-marks").where(
+        F.col("n_words") >= min_words)
+    originals = stored(marked.groupBy("same").agg(F.min(F.struct("id", "version", "marks")).alias("first")).select("first.*"),
+                       "marks-of-originals")
+    copies = marked.join(originals, ["id", "version"], "left_anti").select(
+        "id", "version", F.array(F.lit(0).cast("long"), "n_words").alias("gone")).distinct()
+    shared = held_by_several(originals.select(doc.alias("doc"), F.explode("marks").alias("hash"))).groupBy(
+        "doc.id", "doc.version").agg(F.collect_set("hash").alias("shared"))
+    hashed = stored(texts.join(shared, ["id", "version"]).dropDuplicates(["id", "version"]).select(
+        "id", "version", "text", "shared").mapInArrow(
+        scan, f"id {id_type}, version bigint, words array<bigint>, runs array<bigint>"), "passage-words")
+    pairs = held_by_several(hashed.select(doc.alias("doc"), F.explode("runs").alias("hash"))).where(
+        "doc != first").select("doc", "first").distinct()
+    side = hashed.select(doc.alias("doc"), "words")
+    both = pairs.join(side, "doc").join(side.select(F.col("doc").alias("first"), F.col("words").alias("old")), "first")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared_lines(*row, min_words) for row in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4, 5)))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
+            spans = []
+            for new, old in zip(batch.column(2), batch.column(3)):
+                new, old = new.values.to_pylist(), old.values.to_pylist()
+                found = np.array(shared_lines(new, [1] * len(new), old, [1] * len(old), min_words), np.int64)
+                cuts = np.flatnonzero(np.diff(found) != 1)
+                spans.append(np.stack([found[[0, *(cuts + 1)]], found[[*cuts, -1]] + 1], axis=1).ravel() if len(found) else found)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.int64()))],
                                              names=["id", "version", "gone"])
 
-    # A document has no more pairs than lines, so its deletions gather in a row no longer than its text.
-    gone = both.select("doc.id", "doc.version", "lines", "words", "old", "old_words").mapInArrow(
-        align, f"id {id_type}, version bigint, gone array<int>").groupBy("id", "version").agg(
-        F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    # A document has no more pairs than words, and a pair sends only where its passages start and end.
+    gone = both.select("doc.id", "doc.version", "words", "old").mapInArrow(
+        align, f"id {id_type}, version bigint, gone array<bigint>").groupBy("id", "version").agg(
+        F.flatten(F.collect_list("gone")).alias("gone"))
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, gone: pd.Series) -> pd.Series:
-        def cut(text, lines):
-            lines = set(lines)
-            return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in lines)
-        return pd.Series([None if lines is None else cut(text, lines) for text, lines in zip(texts, gone)], dtype=object)
+        return pd.Series([None if spans is None else without_words(text, spans.tolist()) for text, spans in zip(texts, gone)],
+                         dtype=object)
 
     # The rows travel as one struct, so no column of theirs can clash with a name used here.
     # Deletions grow with the documents, so they are never broadcast.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"))
-    gone = stored(gone, "line-deletions")
+    gone = stored(gone.unionByName(copies), "passage-deletions")
     text, change = F.col("row")[text_col], F.col("gone").isNotNull()
     shorter = F.when(change, without(F.when(change, text), F.col("gone"))).otherwise(text)
     return (rows.join(gone.hint("merge"), ["id", "version"], "left")

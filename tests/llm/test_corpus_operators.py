@@ -87,6 +87,21 @@ def test_passages_stay_with_the_earliest_document(spark):
     assert line_dedup.drop_repeated_passages(spark.createDataFrame([], EMPTY)).count() == 0
 
 
+def test_passages_that_start_and_end_within_lines_go(spark):
+    rng = random.Random(5)
+
+    def made(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    passage, short = made(50), made(49)
+    rows = [(1, " ".join([*made(30), *passage, *made(30)])), (2, " ".join([*made(9), *short, *made(9)])),
+            (3, f"one two {' '.join(passage[:20])}\n{'  '.join(passage[20:])} three\nfour"),
+            (4, f"one {' '.join(short)} two"), (5, f"five\n{' '.join(passage)}\nsix {' '.join(passage)}\nseven"),
+            # Only half of the passage is in the first document that has any of it.
+            (0, " ".join([*passage[:30], *made(9), *passage[20:]]))]
+    found = dict(by_text(line_dedup.drop_repeated_passages(made_up(spark, rows)).select("doc_id", "text").collect()))
+    assert found == {**dict(rows), 3: "one two three\nfour", 5: "five\nsix\nseven"}
+
+
 def test_simhash_groups_match_all_pairs(spark):
     rng = random.Random(6)
     base = [rng.choice("abcdefgh") * 3 for _ in range(400)]
