@@ -17,12 +17,15 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 
-# Elements without an end tag, with text that is not markup, within a line of text, and those
-# whose start ends an open element of the same group.
+# Elements without an end tag, with text that is not markup, of drawings and formulas (empty if
+# their tag ends in a slash), within a line of text, and those whose start ends an open element
+# of the same group.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe svg math object xmp".split())
+RAW = frozenset("script style textarea title noscript template iframe svg xmp".split())
+MATH = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+                 "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var".split())
+                   "small span strike strong sub sup time tt u var object".split()) | MATH
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 SCOPES = frozenset("ul ol dl table select div article section main aside nav body html".split())
@@ -116,9 +119,14 @@ def parse(source: str) -> Page:
                 pop(depth)
         elif tag in VOID:
             text.append(" " if tag in ("br", "hr", "wbr") and tag != "wbr" else "")
+        elif found[3].endswith("/") and (tag == "svg" or tag in MATH):
+            continue
         elif tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
+            if tag == "xmp":  # shown as it is written
+                add(html.escape(source[at:end.start() if end else len(source)]))
+            if end or tag != "svg":
+                at = end.end() if end else len(source)
         elif tag in INLINE:
             stack.append((tag, stack[-1][1]))
         elif tag != "html":

@@ -238,6 +238,18 @@ def test_main_text_of_pages(spark):
     assert found == {1: "Hi & you\nOne two three\nFour five", 2: "", 3: "", 4: "plain text"}
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<svg />", "<math/>", "<svg>", "<svg><path d='M0'/></svg>"])
+def test_text_after_an_icon_stays(icon):
+    page = html_extraction.parse(f"<body>{icon}<article><p>The article.</p></article>")
+    assert [text for _, text in page.blocks] == ["The article."]
+
+
+def test_formulas_objects_and_examples_are_text():
+    page = html_extraction.parse("<p>If <math><mi>x</mi><mspace/><mo>=</mo><mn>1</mn></math> then <object data='a'>no <b>film</b></object>."
+                                 "<p>Write <xmp><b>&amp;</b></xmp> here.")
+    assert [text for _, text in page.blocks] == ["If x=1 then no film.", "Write <b>&amp;</b> here."]
+
+
 def test_checksum_matches_piece_ids(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     row = packing.pack_documents(spark.createDataFrame([(1, "One text.")], EMPTY), path).first()
