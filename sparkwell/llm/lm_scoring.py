@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkwell.llm.storage import stored
 
 #: Bits of an n-gram's hash that are kept beside the bits that name its part of the count table.
-GRAM_BITS = 36
+GRAM_BITS = 40
 GRAM_BYTES = 5
 
 

@@ -194,6 +194,12 @@ def test_language_model_scores_match_brute_force(spark, order):
     assert by_text((r.doc_id, r.n_words, round(r.log_score, 6)) for r in found) == by_text(expected)
 
 
+def test_ngram_hashes_use_forty_bits_beside_the_part():
+    words = np.arange(1, 2000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    grams, _ = lm_scoring.grams_of(words, np.arange(len(words)), 3, 4)
+    assert int(grams.max()).bit_length() == 44 and lm_scoring.GRAM_BITS <= 8 * lm_scoring.GRAM_BYTES
+
+
 def test_held_out_quality_and_language(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
