@@ -18,13 +18,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwell.functions.tails import log_gamma
 
 # Relative tolerance when comparing point probabilities for the two-sided p-value.
 P_VALUE_REL_TOL = 1e-7
+# Values of a table's support that one row stands for while the tables are dealt to the tasks.
+SUPPORT_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
@@ -181,3 +183,30 @@ def conditional_odds_ratio(support: DataFrame, t: Table2x2, conf_level: float =
         theta = b0 + (b1 - b0) * (-v0) / (v1 - v0) if v1 != v0 else (b0 + b1) / 2.0
         out[k] = math.exp(min(max(theta, b0), b1))
     return out["mle"], out["low"], out["high"]
+
+
+def with_fisher_p_value(tables: DataFrame, name: str = "p_value") -> DataFrame:
+    """Add the two-sided exact p-value of each row's 2x2 table ``a, b, c, d``; the rows differ.
+
+    All tables are tested in one plan. A table's support is dealt to the tasks in chunks, so
+    that a wide one does not stay with the task that counted it, and its weights are summed
+    per task before they meet. Weights are taken relative to the likeliest table: they never
+    overflow, and the p-value never exceeds 1.
+    """
+    a, b, c, d, x, first, last = (F.col(n) for n in ("a", "b", "c", "d", "_x", "_first", "_last"))
+
+    def log_weight(top_left) -> Column:
+        return -(log_gamma(top_left + 1) + log_gamma(a + b - top_left + 1) + log_gamma(a + c - top_left + 1)
+                 + log_gamma(d - a + top_left + 1))
+    likeliest = F.least(F.floor((a + b + 1.0) * (a + c + 1.0) / (a + b + c + d + 2.0)), last)
+    chunks = (tables.withColumns({"_first": F.greatest(F.lit(0), a - d), "_last": F.least(a + b, a + c)})
+                    .withColumns({"_cut": log_weight(a) + math.log1p(P_VALUE_REL_TOL),
+                                  "_peak": log_weight(F.greatest(likeliest, first)),
+                                  "_from": F.explode(F.sequence(first, last, F.lit(SUPPORT_CHUNK).cast("long")))}))
+    tasks = int(tables.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = (chunks.repartition(tasks, *tables.columns, "_from")
+                    .withColumn("_x", F.explode(F.sequence("_from", F.least(F.col("_from") + SUPPORT_CHUNK - 1, last))))
+                    .withColumn("_lw", log_weight(x)))
+    weight = F.exp(F.col("_lw") - F.col("_peak"))
+    return points.groupBy(*tables.columns).agg(
+        (F.sum(F.when(F.col("_lw") <= F.col("_cut"), weight)) / F.sum(weight)).alias(name))
