@@ -9,10 +9,15 @@ rectangle of currents x velocities; the force jobs refuse an incomplete one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwell.functions import local_to_epoch
+from sparkwell.functions.timecols import LOCAL_TZ
 from sparkwell.operators.interpolation import with_bilinear, with_curves
+from sparkwell.operators.intervals import value_at
 from sparkwell.operators.relational import in_date_range
 from sparkwell.sources.tables import read_table
 
@@ -20,14 +25,16 @@ from sparkwell.sources.tables import read_table
 CORNERS = [("FL", "front", "fl"), ("FR", "front", "fr"), ("RL", "rear", "rl"), ("RR", "rear", "rr")]
 # Reference curve columns per axle: (soft, hard).
 CURVE_COLUMNS = {"front": ("y1", "y2"), "rear": ("y3", "y4")}
+# The signal that tells which damper mode the driver has asked for.
+MODE_SIGNAL = "chassis_ctrl_unit_damper_mode_request_status"
 
 
-def corner_samples(samples: DataFrame) -> DataFrame:
-    """Four rows per sample, one per corner, with the corner's axle, velocity and current."""
+def corner_samples(samples: DataFrame, keep: Sequence[str] = ("sample_id", "vin", "dt")) -> DataFrame:
+    """Four rows per sample, one per corner: columns ``keep``, and the corner's axle, velocity and current."""
     rows = F.array(*[F.struct(F.lit(c).alias("corner"), F.lit(a).alias("axle"),
                               F.col(f"vel_{s}").alias("vel"), F.col(f"cur_{s}").alias("cur"))
                      for c, a, s in CORNERS])
-    return samples.select("sample_id", "vin", "dt", F.inline(rows))
+    return samples.select(*keep, F.inline(rows))
 
 
 def validate_grid(grid: DataFrame) -> DataFrame:
@@ -84,6 +91,28 @@ def envelope_exceedance(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame
                      F.count_if(F.col("force") > hi).alias("above")))
 
 
+def with_damper_mode(log: DataFrame, signals: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Add ``mode``: the damper mode that was requested in the vehicle at ``sample_time``.
+
+    Runs begin and end at whole seconds, so the second that holds the sample decides, without
+    its fraction. Overlapping runs give the greatest mode; without a run or a time it is null.
+    """
+    runs = signals.where(F.col("sig_name") == MODE_SIGNAL)
+    return value_at(log, ["vin"], local_to_epoch("sample_time", tz), runs, "val_start_time", "val_end_time",
+                    "sig_val", "mode")
+
+
+def mode_forces(log: DataFrame, signals: DataFrame, grid: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Per corner, requested mode and curve set: samples with a force, its mean, and the mean
+    distances from the soft and the hard reference curve at the samples' velocities."""
+    corners = corner_samples(with_damper_mode(log, signals), keep=["mode"])
+    forced = with_bilinear(_with_force(corners), grid, "axle", "cur", "vel", "force", "force")
+    return (with_reference_forces(forced, envelopes).groupBy("corner", "mode", "curve_set")
+            .agg(F.count(F.lit(1)).alias("samples"), F.avg("force").alias("mean_force"),
+                 F.avg(F.abs(F.col("force") - F.col("soft"))).alias("soft_gap"),
+                 F.avg(F.abs(F.col("force") - F.col("hard"))).alias("hard_gap")))
+
+
 def overlay(forces_df: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Long table per corner: sample forces plus the axle's soft and hard curves of
     every curve set (each curve on its own set's x values), for overlay charts."""
@@ -158,6 +187,11 @@ def damper_envelope_exceedance(spark: SparkSession, tables_dir: str) -> DataFram
     return envelope_exceedance(damper_forces(spark, tables_dir), read_table(spark, tables_dir, "damper_envelopes"))
 
 
+def damper_mode_forces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damper forces by the mode requested at the time of the sample, against the reference curves."""
+    return mode_forces(*(read_table(spark, tables_dir, t) for t in ("damper_log", "signals", "damper_grid", "damper_envelopes")))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) used by the tests.
 # ---------------------------------------------------------------------------------------
@@ -212,3 +246,29 @@ FROM damper_envelopes e,
      (VALUES ('FL', 'front'), ('FR', 'front'), ('RL', 'rear'), ('RR', 'rear')) c(corner, axle),
      (VALUES ('soft'), ('hard')) k(series)
 """
+
+DAMPER_MODE_FORCES_SQL = f"""
+WITH damper_samples AS (SELECT log_id AS sample_id, * EXCLUDE (log_id) FROM damper_log),
+m AS (
+  SELECT log_id, max(sig_val) AS mode FROM damper_log l LEFT JOIN signals g
+    ON g.vin = l.vin AND g.sig_name = '{MODE_SIGNAL}'
+    AND epoch(l.sample_time) - 28800 >= g.val_start_time AND epoch(l.sample_time) - 28800 < g.val_end_time
+  GROUP BY ALL
+), f AS (SELECT * FROM ({DAMPER_FORCES_SQL}) WHERE force IS NOT NULL),
+c AS (
+  SELECT curve_set, axle, x, lead(x) OVER w AS x1, y, lead(y) OVER w AS y1, h, lead(h) OVER w AS h1,
+         min(x) OVER (PARTITION BY curve_set) AS lo, max(x) OVER (PARTITION BY curve_set) AS hi
+  FROM (SELECT curve_set, 'front' AS axle, x, y1 AS y, y2 AS h FROM damper_envelopes
+        UNION ALL SELECT curve_set, 'rear', x, y3, y4 FROM damper_envelopes)
+  WINDOW w AS (PARTITION BY curve_set, axle ORDER BY x)
+), r AS (
+  SELECT f.corner, m.mode, c.curve_set, f.force, least(greatest(f.vel, lo), hi) AS v, c.*
+  FROM f JOIN m ON m.log_id = f.sample_id
+  JOIN c ON c.axle = CASE WHEN f.corner IN ('FL', 'FR') THEN 'front' ELSE 'rear' END AND c.x1 IS NOT NULL
+    AND least(greatest(f.vel, lo), hi) >= c.x AND (least(greatest(f.vel, lo), hi) < c.x1 OR c.x1 = hi)
+)
+SELECT corner, mode, curve_set, count(*) AS samples, avg(force) AS mean_force,
+       avg(abs(force - (y + (y1 - y) * (v - x) / (x1 - x)))) AS soft_gap,
+       avg(abs(force - (h + (h1 - h) * (v - x) / (x1 - x)))) AS hard_gap
+FROM r GROUP BY ALL
+"""

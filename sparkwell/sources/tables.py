@@ -33,6 +33,9 @@ SCHEMAS: dict[str, str] = {
     "damper_samples": ("sample_id bigint, vin string, dt date, vel_fl double, vel_fr double, "
                        "vel_rl double, vel_rr double, cur_fl double, cur_fr double, "
                        "cur_rl double, cur_rr double"),
+    # Damper samples with the local time they were taken at.
+    "damper_log": ("log_id bigint, vin string, dt date, sample_time timestamp_ntz, vel_fl double, vel_fr double, "
+                   "vel_rl double, vel_rr double, cur_fl double, cur_fr double, cur_rl double, cur_rr double"),
     # Force calibration grid per axle over current x velocity.
     "damper_grid": "axle string, cur double, vel double, force double",
     # Reference soft/hard force curves per curve set (front y1/y2, rear y3/y4).

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["trips", "kpi_daily", "faults", "cycles", "signals", "damper_samples", "damper_grid",
+TABLES = ["trips", "kpi_daily", "faults", "cycles", "signals", "damper_samples", "damper_log", "damper_grid",
           "damper_envelopes", "patients", "outcome_lists", "corrections", "patient_sheet"]
 
 
