@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwell.llm import (decontamination, html_extraction, language_id, line_dedup, lm_scoring, packing,
-                           quality_classifier, quality_rules, simhash_dedup, token_shards)
+from sparkwell.llm import (conversation_repair, decontamination, html_extraction, language_id, license_scan, line_dedup,
+                           lm_scoring, packing, quality_classifier, quality_rules, ranked_search, simhash_dedup,
+                           token_shards)
 from sparkwell.llm.tokens import tokenizer_file
 from sparkwell.session import new_work_dir
 
@@ -93,3 +94,29 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          quality_rules.rejected_by("base").alias("base_failed"),
                          (~quality_rules.rejected_by("v1")).alias("kept"), "failed_rules")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation of ``turns``, its cheapest repair, and a hash of the repaired turns."""
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    return conversation_repair.repair_conversations(turns).withColumn(
+        "repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, and where it does so in one of the fixed phrases."""
+    found = license_scan.scan_licences(table(spark, tables_dir, "documents"))
+    fixed = F.filter("licences", lambda d: d["fixed_phrase"])
+    starts = F.transform(fixed, lambda d: d["first_word"])
+
+    def joined(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(fixed).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        joined(fixed).alias("base_labels"), joined(F.col("licences")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("licences", lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
