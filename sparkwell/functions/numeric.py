@@ -26,10 +26,6 @@ def round_even(c: ColumnOrName, digits: int = 0) -> Column:
     return F.rint(c / scale) * scale
 
 
-def safe_ratio(num: ColumnOrName, den: ColumnOrName) -> Column:
-    """``num / den`` that is null, not an error, when ``den`` is zero or either side is null."""
-    return F.try_divide(_col(num), _col(den))
-
 
 def speed_kmh(distance_km: ColumnOrName = "distance_km",
               duration_s: ColumnOrName = "duration_s") -> Column:

@@ -68,8 +68,3 @@ def epoch_to_local(epoch: ColumnOrName, tz: str = LOCAL_TZ) -> Column:
     """Zone-less local time in ``tz`` of epoch seconds, in whole seconds."""
     utc_wall = F.timestamp_add("SECOND", _col(epoch), _epoch_ntz())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-
-
-def lookback(as_of: _dt.date | str, days: int) -> Column:
-    """The date ``days`` days before ``as_of`` as a literal date column."""
-    return F.date_sub(F.lit(as_of).cast("date"), days)

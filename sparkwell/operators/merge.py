@@ -13,16 +13,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkwell.operators.relational import latest_per_key
 
 BATCH_COLUMN = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int | str) -> str:
-    """Write ``df`` as batch ``batch_id`` of the table at ``root`` (replacing a previous attempt)."""
+def write_batch(df: DataFrame, root: str, batch_id: int | str, by: Sequence[str] = ()) -> str:
+    """Write ``df`` as batch ``batch_id`` of the table at ``root`` (replacing a previous attempt), in a
+    folder per value of the ``by`` columns."""
     path = f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return path
 
 
@@ -40,18 +42,21 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return df.select(*empty.columns)
 
 
+def read_days_of(spark: SparkSession, root: str, schema: str, batch: DataFrame) -> DataFrame:
+    """The stored rows of the days that ``batch`` has, from a table written by ``dt``.
+
+    The days of a micro-batch are few and known before the table is read, so only their folders are.
+    """
+    days = [row.dt for row in batch.select("dt").distinct().collect()]
+    return read_batches(spark, root, f"{schema}, {BATCH_COLUMN} bigint").where(F.col("dt").isin(days))
+
+
 def read_latest(spark: SparkSession, root: str, schema: str, keys: Sequence[str],
                 order: str) -> DataFrame:
     """The current table: per ``keys``, the row with the greatest ``order`` over all batches."""
     return latest_per_key(read_batches(spark, root, schema), keys, order)
 
 
-def read_reduced(spark: SparkSession, root: str, schema: str,
-                 reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The current table for tables whose batches combine by an aggregate (sums, maxima)."""
-    return reduce(read_batches(spark, root, schema))
-
-
 def compact(spark: SparkSession, root: str, schema: str, resolve: Callable[[DataFrame], DataFrame],
             out_root: str) -> str:
     """Write the resolved current table of ``root`` into a new table at ``out_root`` as

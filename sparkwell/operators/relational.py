@@ -48,15 +48,19 @@ def with_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_inde
 
 
 def page(df: DataFrame, order: Sequence[Column], number: int = 1, size: int = 20,
-         name: str = "row_index") -> DataFrame:
+         name: str = "row_index", first_rows: int = 10_000) -> DataFrame:
     """Page ``number`` (1-based) of ``size`` rows in the total order ``order``, with positions.
 
-    ``orderBy().offset().limit()`` plans as a distributed top-k: every partition keeps
-    only its first ``number * size`` rows, so the whole table never meets in one task.
+    A page within the ``first_rows`` is a distributed top-k: every partition keeps only its
+    first ``number * size`` rows, and these meet in one task. Further on that would be
+    ever more rows, so the whole order is numbered by partition instead (see
+    :func:`with_row_index`), and only the page's own rows leave the partitions that hold them.
     """
     if number < 1 or size < 1:
         raise ValueError("page number and size must be positive")
     start = (number - 1) * size
+    if start + size > first_rows:
+        return with_row_index(df, order, name).where(F.col(name).between(start, start + size - 1))
     top = df.orderBy(*order).offset(start).limit(size)
     return top.select(
         (F.lit(start) + F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias(name),

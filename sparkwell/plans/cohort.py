@@ -237,10 +237,10 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patient_clean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the patient table, write it and the rejected corrections, return the clean table."""
     out_dir = out_dir or new_work_dir(spark, "patients")
-    _clean(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/patients_clean")
+    _clean(spark, tables_dir).write.parquet(f"{out_dir}/patients_clean")
     correction_rejects(read_table(spark, tables_dir, "patients"),
                        read_table(spark, tables_dir, "corrections")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/corrections_rejected")
+        .write.parquet(f"{out_dir}/corrections_rejected")
     return spark.read.parquet(f"{out_dir}/patients_clean")
 
 

@@ -26,7 +26,7 @@ def _write_all(spark: SparkSession, out_dir: str, outputs: dict[str, Callable[[]
     manifest = []
     for name, build in outputs.items():
         path = f"{out_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         manifest.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
@@ -38,7 +38,7 @@ def trip_report_refresh(spark: SparkSession, tables_dir: str, out_dir: str | Non
     clean_path, reject_path = trips.write_trip_tables(trips.clean_trips(raw), trips.reject_trips(raw), out_dir)
     clean = spark.read.parquet(clean_path)
     profile_path = f"{out_dir}/trip_segment_profile"
-    trips.segment_profile(clean).write.mode("overwrite").parquet(profile_path)
+    trips.segment_profile(clean).write.parquet(profile_path)
     profile = spark.read.parquet(profile_path)
     outputs = {
         "trip_speed_distribution": lambda: trips.speed_distribution(clean),
@@ -81,9 +81,9 @@ def telemetry_daily_refresh(spark: SparkSession, tables_dir: str, as_of=faults.D
     day_faults = fault_rows.filter(F.col("dt") == F.lit(day))
     traces_path = f"{out_dir}/fault_traces"
     signals.fault_traces_of(day_faults, signal_rows.filter(F.col("dt") == F.lit(day))) \
-        .write.mode("overwrite").parquet(traces_path)
+        .write.parquet(traces_path)
     forces_path = f"{out_dir}/damper_forces"
-    damper.forces(samples.filter(F.col("dt") == F.lit(day)), grid).write.mode("overwrite").parquet(forces_path)
+    damper.forces(samples.filter(F.col("dt") == F.lit(day)), grid).write.parquet(forces_path)
     traces, forces = spark.read.parquet(traces_path), spark.read.parquet(forces_path)
 
     export_csv(faults.day_vehicle_counts(fault_rows, day).select("row_index", "vin", "dt", "times"),

@@ -82,8 +82,8 @@ def reject_trips(trips: DataFrame, min_speed: float = 0.0, max_speed: float = 10
 def write_trip_tables(clean: DataFrame, rejects: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the cleaned table and the quarantine table under ``out_dir``; return their paths."""
     clean_path, reject_path = f"{out_dir}/trips_clean", f"{out_dir}/trips_rejected"
-    clean.write.mode("overwrite").parquet(clean_path)
-    rejects.write.mode("overwrite").parquet(reject_path)
+    clean.write.parquet(clean_path)
+    rejects.write.parquet(reject_path)
     return clean_path, reject_path
 
 
@@ -308,7 +308,7 @@ def trip_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write and return the quarantine table of trips that cleaning drops."""
     trips = read_table(spark, tables_dir, "trips")
     path = f"{out_dir or new_work_dir(spark, 'trip_rejects')}/trips_rejected"
-    reject_trips(trips).write.mode("overwrite").parquet(path)
+    reject_trips(trips).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def export_csv(indexed: DataFrame, path: str, index_col: str = "row_index") -> str:
     """Write ``indexed`` as UTF-8 CSV in ``index_col`` order, with a header whose first
-    field is empty (the index column), nulls as empty fields; return ``path``.
+    field is empty (the index column), nulls as empty fields; return ``path``, which must not exist yet.
 
     The rows are range-partitioned on the index, so part file ``k`` holds the ``k``-th
     slice of the order and the writing is spread over tasks; reading the part files in
@@ -18,7 +18,7 @@ def export_csv(indexed: DataFrame, path: str, index_col: str = "row_index") -> s
     # As text, a time shows a fraction of a second only where it has one.
     times = {f.name: F.col(f.name).cast("string") for f in ordered.schema if f.dataType.typeName().startswith("timestamp")}
     ordered = ordered.withColumns(times).withColumnRenamed(index_col, "")
-    (ordered.write.mode("overwrite")
+    (ordered.write
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("nullValue", "")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwell.operators.merge import BATCH_COLUMN, read_batches
+from sparkwell.operators.merge import BATCH_COLUMN, read_batches, read_days_of, write_batch
 from sparkwell.plans.cycles import CYCLE_KEY, dedup_cycles
 from sparkwell.session import new_work_dir
 from sparkwell.sources.tables import SCHEMAS
@@ -26,16 +26,13 @@ def start_cycle_merge(spark: SparkSession, landing_dir: str, table_root: str, ch
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = dedup_cycles(batch).persist()
-        days = latest.select("dt").distinct()
-        held = (read_batches(spark, table_root, SCHEMAS["cycles"] + f", {BATCH_COLUMN} bigint")
+        held = (read_days_of(spark, table_root, SCHEMAS["cycles"], latest)
                 .filter(F.col(BATCH_COLUMN) != batch_id)
-                .join(days, "dt", "left_semi")
                 .groupBy(*CYCLE_KEY).agg(F.max("seq").alias("_held")))
         fresh = (latest.join(held, CYCLE_KEY, "left")
                        .filter(F.col("_held").isNull() | (F.col("seq") > F.col("_held")))
                        .select(*latest.columns))
-        (fresh.write.mode("overwrite").partitionBy("dt")
-              .parquet(f"{table_root}/{BATCH_COLUMN}={batch_id}"))
+        write_batch(fresh, table_root, batch_id, by=["dt"])
         latest.unpersist()
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwell.operators.merge import BATCH_COLUMN, read_batches, write_batch
+from sparkwell.operators.merge import BATCH_COLUMN, read_batches, read_days_of, write_batch
 from sparkwell.operators.relational import latest_per_key
 from sparkwell.session import new_work_dir
 from sparkwell.streaming.common import run_available, stream_files, table_files
@@ -33,11 +33,8 @@ def start_daily_counts(spark: SparkSession, landing_dir: str, table_root: str, c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("dt", "vin", F.col("count").alias("n")).persist()
-        write_batch(changed, pairs_root, batch_id)
-        days = changed.select("dt").distinct()
-        current = (read_batches(spark, pairs_root, PAIR_SCHEMA + f", {BATCH_COLUMN} bigint")
-                   .join(days, "dt", "left_semi")
-                   .groupBy("dt", "vin").agg(F.max("n").alias("n")))
+        write_batch(changed, pairs_root, batch_id, by=["dt"])
+        current = read_days_of(spark, pairs_root, PAIR_SCHEMA, changed).groupBy("dt", "vin").agg(F.max("n").alias("n"))
         daily = current.groupBy("dt").agg(F.sum("n").cast("long").alias("faults"),
                                           F.count(F.lit(1)).alias("vehicles"))
         write_batch(daily, daily_root, batch_id)

@@ -76,7 +76,7 @@ def test_zero_cell_gives_null_saturated_fit(spark):
                                   "cln string, can string, y bigint")
     assert all(r.estimate is None for r in A.saturated_fit(cells).collect())
     o = A.fisher_odds_ratio(spark, cells).first()
-    assert o.odds_ratio == math.inf or o.odds_ratio is None or o.odds_ratio > 1e10
+    assert o.odds_ratio is None and o.conf_high is None and o.conf_low > 0
 
 
 def test_cohorts_are_disjoint(spark, odd_dir):

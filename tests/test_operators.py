@@ -54,6 +54,10 @@ def test_row_index_and_page_agree_and_survive_repartitioning(spark):
     assert sorted(idx.values()) == list(range(257)) and idx[256] == 0
     p3 = page(df, [F.col("v").desc()], number=3, size=20).collect()
     assert [(r.row_index, r.v) for r in p3] == [(i, 256 - i) for i in range(40, 60)]
+    for number in (3, 13, 14):  # further on than the first 50 rows, over the end, and beyond it
+        deep = page(df, [F.col("v").desc()], number=number, size=20, first_rows=50).collect()
+        rows = range((number - 1) * 20, min(number * 20, 257))
+        assert sorted((r.row_index, r.v) for r in deep) == [(i, 256 - i) for i in rows]
 
 
 runs = st.lists(st.tuples(st.sampled_from([(0, 100), (0, 50)]), st.sampled_from(["a", "b", "c"]),

@@ -84,6 +84,17 @@ def test_cycle_merge_equals_dedup(spark, odd_dir, work):
     assert_same_rows(_rows(SC.read_cycles(spark, f"{work}/c")), _rows(C.dedup_cycles(cycles)))
 
 
+def test_a_micro_batch_reads_its_days_only(spark, odd_dir, work):
+    from sparkwell.operators.merge import read_days_of, write_batch
+    cycles = spark.read.parquet(f"{odd_dir}/cycles.parquet")
+    write_batch(cycles, f"{work}/c", 0, by=["dt"])
+    day = cycles.first().dt
+    held = read_days_of(spark, f"{work}/c", "seq bigint, dt date", cycles.where(F.col("dt") == F.lit(day)))
+    files = {f.split("/dt=")[1][:10] for f in held.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
+    assert files == {str(day)} and held.count() == cycles.where(F.col("dt") == F.lit(day)).count()
+    assert "PartitionFilters: [isnotnull(dt" in held._jdf.queryExecution().toString()
+
+
 def test_signal_stream_equals_batch(spark, odd_dir, work):
     signals = spark.read.parquet(f"{odd_dir}/signals.parquet")
     landing = os.path.join(work, "landing")

@@ -44,6 +44,15 @@ def test_telemetry_jobs_match_reference_sql(spark, sf_dir, odd_dir, job, sql, wh
     check_against_sql(job(spark, d), sql, d)
 
 
+def test_fault_details_of_selected_vehicle_days(spark, sf_dir):
+    faults = spark.read.parquet(f"{sf_dir}/faults.parquet")
+    chosen = [(r.vin, r.dt) for r in faults.select("vin", "dt").distinct().orderBy("dt", "vin").limit(3).collect()]
+    selection = spark.createDataFrame([(*c, 1) for c in chosen] + [(*chosen[0], 2), ("none", chosen[0][1], 3)], "vin string, dt date, times long")
+    found = [tuple(r) for r in FA.fault_details(spark, sf_dir, selection).collect()]
+    expected = [tuple(r) for r in faults.collect() if (r.vin, r.dt) in chosen]
+    assert sorted(found) == sorted(expected) and 0 < len(found) < faults.count()
+
+
 def test_signal_seconds_law(spark, odd_dir):
     sig = spark.read.parquet(f"{odd_dir}/signals.parquet")
     expected = sig.select(F.sum(F.greatest(F.col("val_end_time") - F.col("val_start_time"), F.lit(0)))).first()[0]
