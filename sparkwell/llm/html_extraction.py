@@ -40,26 +40,34 @@ AROUND = frozenset("ad ads advert adverts advertisement advertising alert banner
                    "navbar navigation newsletter notice notification pager pagination popup privacy promo promotion related "
                    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe tags "
                    "toolbar widget".split())
+# Words that may stand beside those in a name; "share-buttons" is around the text, "share-price" isn't.
+BESIDE = frozenset("area bar block bottom box button buttons container global group inner item items left link links list main page "
+                   "panel post posts primary right section secondary site social top wrap wrapper".split())
 WITHIN = frozenset("article body content entry main post story text".split())
-FEATURES = ("always", "control", "prose", "main", "named around", "named within", "mostly links", "long text")
+FEATURES = ("always", "control", "prose", "main", "named around", "named within", "mostly links",
+            "links in main", "long text")
 
 
 @dataclass
 class Node:
-    """A block element: the node above it, its features and the pieces of text directly in it."""
+    """A block element: the node above it, its features, the text directly in it, and whether it lies
+    in an element for the main content."""
 
     parent: int
     tag: str
     names: str
     skipped: bool
+    inside: bool = False
     chars: int = 0
     linked: int = 0
 
     def features(self) -> tuple[float, ...]:
-        words = set(WORD.findall(self.names))
-        around = bool(words & AROUND)
+        names = [set(WORD.findall(name)) for name in self.names.split()]
+        around = any(words & AROUND and words <= AROUND | BESIDE for words in names)
+        words, links = set().union(*names), 2 * self.linked > self.chars
         return (1.0, float(self.tag in CONTROLS), float(self.tag in PROSE), float(self.tag in MAIN), float(around),
-                float(not around and bool(words & WITHIN)), float(2 * self.linked > self.chars), float(self.chars > 60))
+                float(not around and bool(words & WITHIN)), float(links), float(links and self.inside),
+                float(self.chars > 60))
 
 
 @dataclass
@@ -141,7 +149,8 @@ def parse(source: str) -> Page:
             flush()
             names = " ".join(a or b or c for a, b, c in NAMES.findall(found[3])).lower() if found[3] else ""
             above = stack[-1][1]
-            page.nodes.append(Node(above, tag, names, tag == "head" or "data-skip" in found[3] or page.nodes[above].skipped))
+            page.nodes.append(Node(above, tag, names, tag == "head" or "data-skip" in found[3] or page.nodes[above].skipped,
+                                   tag in MAIN or page.nodes[above].inside))
             stack.append((tag, len(page.nodes) - 1))
     add(source[at:])
     pop(1)

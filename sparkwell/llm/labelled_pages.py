@@ -44,4 +44,27 @@ LABELLED_PAGES = (
     spring of last year.</p></header><main><h1>Beans</h1><p>Sow them late.</p><section><h2>Water</h2><p>Beans want water in
     the evening, and never on the leaves.</p></section></main><form class="contact" data-skip><p>Write to us and we will
     answer within a week.</p><label>Name</label><select><option>Question</option></select></form></body></html>""",
+    """<body><div id="top" data-skip><a href="/">Home</a> <a href="/n">News</a> <a href="/s">Sport</a></div><div>The mill
+    has stood empty since the flood, and nobody knows who holds the keys to it now.</div><div>It will be sold in June.</div>
+    <div>The council wants a school there.</div><div class="footer" data-skip>All rights reserved by the owners of this
+    site, 2019.</div></body>""",
+    """<body>Dear friends,<br><br>the winter was long, and the letter that you sent in January reached me only last week,
+    with both stamps missing.<br><br>Write again soon.</body>""",
+    """<body><table><tr><td data-skip><a href="/1">Maps</a><br><a href="/2">Prices</a></td><td>The valley is best reached by
+    the old road, which is open from April until the first snow falls.<br>Take water with you.</td></tr></table></body>""",
+    """<div><div><div>Nobody had counted the steps of the tower before, so we did it twice and came to the same number.</div>
+    </div></div>""",
+    """<body><div class="nav-links" data-skip><a href="/">Start</a> | <a href="/all">All tables</a></div><div
+    class="search-results-study"><div>How people read lists of results has hardly changed in ten years, as this study
+    shows.</div><div>Most stop at the third.</div></div><div class="cookie-bar" data-skip>This site keeps small files on your
+    computer to remember what you like to read.</div></body>""",
+    """<body><div data-skip><ul><li><a href="/a">Wool</a></li><li><a href="/b">Yarn</a></li></ul></div><div class="box"><div>
+    Wash it by hand, in cold water, and never hang it up while it is wet, or it will lose its shape.</div><div><div>Dry it
+    flat.</div></div></div></body>""",
+    """<body><nav data-skip><a href="/">Home</a></nav><article><h1>Where to read on</h1><p>Three reports cover the flood, and
+    the second has the best maps of the lower town.</p><ul><li><a href="/r1">The first report</a></li><li><a href="/r2">The
+    second report</a></li></ul><table><tr><td><a href="/m">Map of the town</a></td><td>1 MB</td></tr></table><p><a
+    href="/all">Every report since 1950</a></p><ul class="share-links" data-skip><li><a href="#">Send</a></li></ul></article>
+    </body>""",
+    """<body>It works.</body>""",
 )

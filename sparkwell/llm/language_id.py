@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,6 @@ from sparkwell.llm.sampling import sample_by_class, unit_hash
 
 #: n-grams of one to three characters hash to so many slots (a power of two).
 BITS = 13
-LETTER = re.compile(r"[^\W\d_]")
 _PART = 1 << 20
 
 
@@ -102,7 +100,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 texts = part.column(1).to_pylist()
-                spoken = np.array([bool(model.languages and t and LETTER.search(t)) for t in texts])
+                spoken = np.array([bool(model.languages and t and any(map(str.isalpha, t))) for t in texts])
                 found, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
                 if spoken.any():
                     grams = normalised(np.stack([present_ngrams(t) for t, s in zip(texts, spoken) if s]))

@@ -61,7 +61,7 @@ class ChunkTokenizer:
         cache, stems = self._cache, {}
         for unit in units:
             stem = unit.rstrip(PUNCTUATION)
-            if len(stem) < len(unit) and stem[-1:].isalpha():
+            if len(stem) < len(unit) and stem[-1:].lower()[-1:].isalpha():  # lower-cased, a letter may end in a mark
                 stems[unit] = stem
         needed = units.difference(stems).union(stems.values(), (unit[len(stem):] for unit, stem in stems.items()))
         new = [unit for unit in needed if unit not in cache]

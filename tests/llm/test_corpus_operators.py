@@ -143,6 +143,13 @@ def test_chunk_tokenizer_equals_the_tokenizer(name):
         assert ours.encode(text).tolist() == theirs.encode(text, add_special_tokens=False).ids
 
 
+def test_chunk_tokenizer_on_letters_that_change_case():
+    path = tokenizer_file("word_bpe_49k.json")
+    plain, chunks, rng = Tokenizer.from_file(path), ChunkTokenizer(path), random.Random(5)
+    texts = ["YENİ.", "İ,", "a İ. b"] + ["".join(rng.choices("aBßİıŉǰΐ .,;!é\u0307中", k=9)) for _ in range(3000)]
+    assert [chunks.encode(t).tolist() for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_places_every_token_once(spark):
     docs = sentences(8, 50, 400)
     path = tokenizer_file("byte_bpe_50k.json")
@@ -213,7 +220,7 @@ def test_held_out_quality_and_language(spark):
 
 
 def test_classifiers_without_labels_or_letters(spark):
-    docs = made_up(spark, [(1, None), (2, ""), (3, "12 ?"), (4, "word"), (None, "word")])
+    docs = made_up(spark, [(1, None), (2, ""), (3, "12 ² ½ ① ?"), (4, "word"), (None, "word")])
     nothing = spark.createDataFrame([], "doc_id long, quality int")
     model = quality_classifier.fit_quality_model(docs, nothing)
     assert {r.score for r in quality_classifier.score_quality(docs, model).collect()} == {0.5}
