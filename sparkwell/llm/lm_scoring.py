@@ -106,9 +106,15 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
         def chunk() -> pa.RecordBatch:
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))
+            used = np.array(words, np.int64)
+            # Common words get low numbers, and words that are as common stand by hash: both take less room.
+            order = np.lexsort((hashes, -np.bincount(used, minlength=len(known))))
+            number_of = np.empty(len(known), np.uint64)
+            number_of[order] = np.arange(len(known), dtype=np.uint64)
             return pa.RecordBatch.from_arrays(
                 [pa.array([number], pa.int64()), pa.array([ids], pa.list_(id_arrow)), pa.array([lengths], pa.list_(pa.int64())),
-                 pa.array([squeeze(hashes, 8)], pa.binary()), pa.array([squeeze(np.array(words, np.uint64), 4)], pa.binary())],
+                 pa.array([squeeze(np.diff(hashes[order], prepend=np.uint64(0)), 8)], pa.binary()),
+                 pa.array([squeeze(number_of[used], 4)], pa.binary())],
                 names=["chunk", "ids", "lengths", "hashes", "words"])
 
         for batch in batches:
@@ -133,7 +139,7 @@ def language_model_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         lengths = np.asarray(row["lengths"], np.int64)
-        words = unsqueeze(row["hashes"], 8)[unsqueeze(row["words"], 4).astype(np.int64)]
+        words = np.cumsum(unsqueeze(row["hashes"], 8), dtype=np.uint64)[unsqueeze(row["words"], 4).astype(np.int64)]
         place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         return lengths, place, *grams_of(words, place, order, part_bits)
 
