@@ -21,15 +21,18 @@ WORD = re.compile(rb"\S+")
 
 def anchors(a: Sequence[int], b: Sequence[int], lo: tuple[int, int], hi: tuple[int, int]) -> list[tuple[int, int]]:
     """Patience anchors of ``a[lo:hi]`` and ``b[lo:hi]``: lines that occur once in each, the
-    longest series of them that keeps its order in both."""
-    def single(seq: Sequence[int], start: int, stop: int) -> dict[int, int]:
-        at: dict[int, int] = {}
+    longest series of them that keeps its order in both. Where there are none, the first
+    occurrence of a line in one is matched with the first in the other, and so on."""
+    def places(seq: Sequence[int], start: int, stop: int) -> dict[int, list[int]]:
+        at: dict[int, list[int]] = {}
         for i in range(start, stop):
-            at[seq[i]] = -1 if seq[i] in at else i
-        return {line: i for line, i in at.items() if i >= 0}
+            at.setdefault(seq[i], []).append(i)
+        return at
 
-    here, there = single(a, lo[0], hi[0]), single(b, lo[1], hi[1])
-    found = sorted((i, there[line]) for line, i in here.items() if line in there)
+    here, there = places(a, lo[0], hi[0]), places(b, lo[1], hi[1])
+    common = [(at, there[line]) for line, at in here.items() if line in there]
+    found = sorted((i[0], j[0]) for i, j in common if len(i) == len(j) == 1) or sorted(
+        pair for i, j in common for pair in zip(i, j))
     tails: list[int] = []
     chain: list[tuple[int, int, int]] = []  # position in a, in b, index of the one before it in its series
     at: list[int] = []
@@ -66,41 +69,6 @@ def aligned(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def stretches(words: Sequence[int], min_words: int) -> list[int]:
-    """For each line, the end of the shortest stretch from it that has ``min_words`` words (0: none)."""
-    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    ends = np.searchsorted(total, total[:-1] + min_words)
-    return np.where((ends <= len(words)) & (np.asarray(words) > 0), ends, 0).tolist()
-
-
-def shared_lines(later: Sequence[int], words: Sequence[int], earlier: Sequence[int],
-                 earlier_words: Sequence[int], min_words: int) -> list[int]:
-    """Lines of ``later`` in blocks of at least ``min_words`` words that ``earlier`` holds too.
-
-    The patience alignment finds the blocks that stand in the same order in both. Blocks
-    that were moved or repeated are then looked up by their first ``min_words`` words.
-    """
-    out: set[int] = set()
-    block: list[int] = []
-    before = (-2, -2)
-    for i, j in [*aligned(later, earlier), (-9, -9)]:
-        if (i, j) != (before[0] + 1, before[1] + 1):
-            if sum(words[k] for k in block) >= min_words:
-                out.update(block)
-            block = []
-        block.append(i)
-        before = (i, j)
-    kept = np.ones(len(later) + 1, np.int64)
-    kept[[*out, -1]] = 0
-    kept = np.cumsum(kept) - kept
-    left = [(i, e) for i, e in enumerate(stretches(words, min_words)) if e and kept[e] > kept[i]]
-    known = {tuple(earlier[j:e]) for j, e in enumerate(stretches(earlier_words, min_words)) if e} if left else set()
-    for i, e in left:
-        if tuple(later[i:e]) in known:
-            out.update(range(i, e))
-    return sorted(out)
-
-
 def over_runs(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each run of ``size`` values, the ``join`` of two shorter runs that cover it, and so on."""
     length = 1
@@ -128,6 +96,82 @@ def passage_marks(words: np.ndarray, min_words: int) -> np.ndarray:
     return over_runs(run_hashes(words, half), min_words - half + 1, np.minimum)
 
 
+def covered(runs: np.ndarray, size: int) -> np.ndarray:
+    """Which words lie in a marked run of ``size`` words; ``runs`` marks runs by their first word."""
+    edges = np.zeros(len(runs) + size, np.int64)
+    edges[:len(runs)] += runs
+    edges[size:] -= runs
+    return np.cumsum(edges)[:-1] > 0
+
+
+def cut_lines(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the lines of a text, given its words' hashes.
+
+    A line begins at a word that, with its successor, has the least hash of some ``window``
+    neighbours. So the words alone place the breaks, wherever a layout wraps its text: lines
+    have ``window`` words at most, and a passage of three windows holds a whole line that is
+    the same in every document.
+    """
+    if len(words) < window:
+        starts = np.zeros(min(len(words), 1), np.int64)
+    else:
+        pairs, edge = run_hashes(np.append(words, words[-1]), 2), np.zeros(window - 1, np.uint64)
+        least = np.concatenate([edge, over_runs(pairs, window, np.minimum), edge])
+        starts = np.union1d([0], np.flatnonzero(pairs == over_runs(least, window, np.maximum)))
+    if not len(starts):
+        return starts, words
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(starts, append=len(words)))
+    mixed = (words ^ place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
+    return starts, np.add.reduceat(mixed ^ mixed >> np.uint64(31), starts)
+
+
+def equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words ``a`` and ``b`` have in common from their start on."""
+    done, step, size = 0, 32, min(len(a), len(b))
+    while done < size:
+        differ = np.flatnonzero(a[done:min(done + step, size)] != b[done:min(done + step, size)])
+        if len(differ):
+            return done + int(differ[0])
+        done, step = done + step, 2 * step
+    return size
+
+
+def shared_words(later: np.ndarray, earlier: np.ndarray, min_words: int, every_run: bool = False) -> np.ndarray:
+    """Which words of ``later`` lie in blocks of at least ``min_words`` words that ``earlier`` has too.
+
+    Both are cut into lines and aligned by patience diff; aligned lines grow word by word at
+    both ends. Lines that the alignment left out, as passages in another order do, are
+    aligned again until none is left, and further copies of a block that was found count too.
+    A passage whose lines all occur elsewhere in ``earlier`` can still be missed;
+    ``every_run`` looks up all runs of ``min_words`` words that are left.
+    """
+    if min(len(later), len(earlier)) < min_words:
+        return np.zeros(len(later), bool)
+    runs = run_hashes(later, min_words)
+    found = np.zeros(len(runs), bool)
+    (starts, lines), (old_starts, old_lines) = (cut_lines(w, max(min_words // 3, 1)) for w in (later, earlier))
+    left = np.flatnonzero(np.isin(lines, old_lines))
+    known = np.flatnonzero(np.isin(old_lines, lines))
+    old = old_lines[known].tolist()
+    while len(left) and (pairs := aligned(lines[left].tolist(), old)):
+        ends: dict[int, int] = {}  # by distance between the two places, where the last block ended
+        before = found.sum()
+        for line, other in pairs:
+            i, j = int(starts[left[line]]), int(old_starts[known[other]])
+            if i < ends.get(i - j, 0):
+                continue
+            start = i - equal_words(later[:i][::-1], earlier[:j][::-1])
+            ends[i - j] = end = i + equal_words(later[i:], earlier[j:])
+            found[start:max(end - min_words + 1, start)] = True
+        if found.sum() > before:
+            found |= np.isin(runs, runs[found])
+        left = np.delete(left, [line for line, _ in pairs])
+        left = left[~covered(found, min_words)[starts[left]]]
+    if every_run:
+        found |= np.isin(runs, run_hashes(earlier, min_words))
+    return covered(found, min_words)
+
+
 def without_words(text: str, spans: Sequence[int]) -> str:
     """``text`` without the words of ``spans``, which are starts and ends by turns.
 
@@ -153,7 +197,7 @@ def without_words(text: str, spans: Sequence[int]) -> str:
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           min_words: int = 50) -> DataFrame:
+                           min_words: int = 50, every_run: bool = False) -> DataFrame:
     """Delete from each text the passages that a document with a smaller id already has.
 
     A passage is a run of at least ``min_words`` equal words, wherever it begins and ends in a
@@ -164,8 +208,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text has about one per ``min_words / 4`` words, tell which parts of which documents can be
     repeated, and only there every run of ``min_words`` words is hashed.
     Each hash links the documents that hold it to the earliest one, never all to all, so the
-    links grow with the text; the earliest holder of a passage keeps it. Linked pairs are
-    aligned and the common passages deleted from the later document.
+    links grow with the text; the earliest holder of a passage keeps it. Linked pairs meet
+    with only the stretches that may be repeated, which are aligned line by line
+    (:func:`shared_words`, also for ``every_run``), and the common blocks are deleted from the
+    later document.
 
     Null and empty texts, rows without an id and rows equal in id and text pass as they
     are towards each other; rows with one id and different texts count as different
@@ -195,11 +241,17 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [hashes(text.as_py().encode().split()) for text in batch.column(2)]
-            runs = [np.unique(run_hashes(w, min_words)[np.isin(passage_marks(w, min_words), shared.values.to_numpy().view(np.uint64))])
-                    for w, shared in zip(words, batch.column(3))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(words), lists(runs)],
-                                             names=["id", "version", "words", "runs"])
+            words, starts, runs = [], [], []
+            for text, shared in zip(batch.column(2), batch.column(3)):
+                found = hashes(text.as_py().encode().split())
+                repeated = np.isin(passage_marks(found, min_words), shared.values.to_numpy().view(np.uint64))
+                runs.append(np.unique(run_hashes(found, min_words)[repeated]))
+                at = np.flatnonzero(covered(repeated, min_words))
+                gaps = np.flatnonzero(np.diff(at) != 1) + 1
+                words.append(np.insert(found[at], gaps, 0))
+                starts.append(at[[0, *gaps]].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists(words), lists(starts), lists(runs)],
+                                             names=["id", "version", "words", "starts", "runs"])
 
     def held_by_several(holders: DataFrame) -> DataFrame:
         """Each holder of a hash that another document has too, with the first document that has it."""
@@ -220,25 +272,29 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "doc.id", "doc.version").agg(F.collect_set("hash").alias("shared"))
     hashed = stored(texts.join(shared, ["id", "version"]).dropDuplicates(["id", "version"]).select(
         "id", "version", "text", "shared").mapInArrow(
-        scan, f"id {id_type}, version bigint, words array<bigint>, runs array<bigint>"), "passage-words")
+        scan, f"id {id_type}, version bigint, words array<bigint>, starts array<bigint>, runs array<bigint>"), "passage-words")
     pairs = held_by_several(hashed.select(doc.alias("doc"), F.explode("runs").alias("hash"))).where(
         "doc != first").select("doc", "first").distinct()
-    side = hashed.select(doc.alias("doc"), "words")
-    both = pairs.join(side, "doc").join(side.select(F.col("doc").alias("first"), F.col("words").alias("old")), "first")
+    new = hashed.select(doc.alias("doc"), "words", "starts")
+    old = hashed.select(doc.alias("first"), F.col("words").alias("old"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans = []
-            for new, old in zip(batch.column(2), batch.column(3)):
-                new, old = new.values.to_pylist(), old.values.to_pylist()
-                found = np.array(shared_lines(new, [1] * len(new), old, [1] * len(old), min_words), np.int64)
-                cuts = np.flatnonzero(np.diff(found) != 1)
-                spans.append(np.stack([found[[0, *(cuts + 1)]], found[[*cuts, -1]] + 1], axis=1).ravel() if len(found) else found)
+            for columns in zip(*batch.columns[2:]):
+                new, starts, old = (c.values.to_numpy() for c in columns)
+                # Gaps between stretches are zeros; a gap must not equal a gap of the other document.
+                gone = shared_words(new.view(np.uint64), np.where(old == 0, 1, old).view(np.uint64), min_words, every_run)
+                edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+                gaps = np.flatnonzero(new == 0)
+                stretch = np.searchsorted(gaps, edges[::2])
+                shift = starts - np.concatenate([[0], gaps + 1])
+                spans.append(edges + np.repeat(shift[stretch], 2))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.int64()))],
                                              names=["id", "version", "gone"])
 
     # A document has no more pairs than words, and a pair sends only where its passages start and end.
-    gone = both.select("doc.id", "doc.version", "words", "old").mapInArrow(
+    gone = pairs.join(new, "doc").join(old, "first").select("doc.id", "doc.version", "words", "starts", "old").mapInArrow(
         align, f"id {id_type}, version bigint, gone array<bigint>").groupBy("id", "version").agg(
         F.flatten(F.collect_list("gone")).alias("gone"))
 

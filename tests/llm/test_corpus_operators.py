@@ -63,17 +63,63 @@ def test_decontamination_matches_brute_force(spark):
     assert none.where("n_hit = 0").count() == len(docs)
 
 
-def test_shared_lines_finds_every_common_block():
+def test_alignment_keeps_the_order_of_both():
     rng = random.Random(4)
     for k in range(2000):
         a, b = ([rng.randrange(5 if k % 2 else 30) for _ in range(rng.randrange(14))] for _ in range(2))
-        if k % 3 == 0:
-            b = b[:3] + a[2:9] + b[3:]
         pairs = line_dedup.aligned(a, b)
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
-        common = {i + t for i in range(len(a) - 2) for j in range(len(b) - 2) if a[i:i + 3] == b[j:j + 3] for t in range(3)}
-        assert line_dedup.shared_lines(a, [1] * len(a), b, [1] * len(b), 3) == sorted(common)
+
+
+def words_in_common_runs(later, earlier, size):
+    known = {tuple(earlier[j:j + size]) for j in range(len(earlier) - size + 1)}
+    return {i + t for i in range(len(later) - size + 1) if tuple(later[i:i + size]) in known for t in range(size)}
+
+
+def test_aligned_blocks_are_the_common_runs(monkeypatch):
+    rng = random.Random(14)
+    numbers = [rng.getrandbits(64) for _ in range(3000)]
+    common = found = 0
+    for k in range(300):
+        words = numbers[:(12, 200, 3000)[k % 3]]
+        passages = [rng.choices(words, k=rng.randrange(40, 90)) for _ in range(5)]
+        later, earlier = ([w for _ in range(rng.randrange(8)) for w in [*rng.choice(passages), *rng.choices(words, k=rng.randrange(30))]]
+                          for _ in range(2))
+        later, earlier = np.array(later, np.uint64), np.array(earlier, np.uint64)
+        expected = words_in_common_runs(later.tolist(), earlier.tolist(), 50)
+        got = set(np.flatnonzero(line_dedup.shared_words(later, earlier, 50)).tolist())
+        assert got <= expected
+        assert set(np.flatnonzero(line_dedup.shared_words(later, earlier, 50, every_run=True)).tolist()) == expected
+        common, found = common + len(expected), found + len(got)
+    assert found >= 0.99 * common > 0
+    monkeypatch.setattr(line_dedup, "aligned", lambda a, b: [])
+    assert not line_dedup.shared_words(later, later, 50).any()
+
+
+def test_alignment_of_very_long_texts():
+    rng = np.random.default_rng(3)
+    earlier = rng.integers(1, 2 ** 63, 1_000_000).astype(np.uint64)
+    later = np.concatenate([earlier[600_000:], rng.integers(1, 2 ** 63, 1000).astype(np.uint64), earlier[:600_000]])
+    assert np.flatnonzero(~line_dedup.shared_words(later, earlier, 50)).tolist() == list(range(400_000, 401_000))
+
+
+def test_repeated_runs_of_random_documents_go(spark):
+    rng = random.Random(15)
+    vocabulary = [f"w{i}" for i in range(500)]
+    passages = [rng.choices(vocabulary, k=rng.randrange(50, 120)) for _ in range(8)]
+    docs = [(i, [w for _ in range(rng.randrange(5)) for w in [*rng.choice(passages), *rng.choices(vocabulary, k=rng.randrange(40))]])
+            for i in range(60)]
+    expected = {}
+    for i, words in docs:
+        repeated = set().union(*(words_in_common_runs(words, earlier, 50) for _, earlier in docs[:i]))
+        expected[i] = [w for k, w in enumerate(words) if k not in repeated]
+    rows = made_up(spark, [(i, " ".join(w)) for i, w in docs])
+    whole, aligned = ({r.doc_id: r.text.split() for r in line_dedup.drop_repeated_passages(rows, every_run=every).collect()}
+                      for every in (True, False))
+    assert whole == expected
+    repeated, missed = (sum(len(a[i]) - len(expected[i]) for i in expected) for a in (dict(docs), aligned))
+    assert 0 <= missed <= 0.01 * repeated
 
 
 def test_passages_stay_with_the_earliest_document(spark):
