@@ -20,55 +20,42 @@ from sparkwell.llm.tokens import chunk_tokenizer
 
 STORE = ("shard bigint, n_tokens array<bigint>, ends array<bigint>, first_rule bigint, symbols binary, "
          "rules binary, lengths binary")
-#: Pairs are counted in slots named by so many bits of their hash.
-_SLOTS = 16
 
 
-def compress(tokens: np.ndarray, ends: np.ndarray, rounds: int = 3, least: int = 8,
-             rules_a_round: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Replace frequent pairs of neighbouring symbols by new symbols, again and again.
+def compress(tokens: np.ndarray, ends: np.ndarray, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Replace frequent pairs of neighbouring symbols by new symbols until none is frequent.
 
     ``ends`` has the position after each document. Every round counts all pairs and replaces
-    those that occur most, at least ``least`` times; no pair spans two documents. Returns the
-    symbols, the documents' ends among them, the rules (one row of two symbols each) and the
-    first rule's symbol.
+    those that occur ``least`` times, until there are none; no pair spans two documents. Returns the symbols, the documents' ends among them,
+    the rules (one row of two symbols each) and the first rule's symbol.
     """
     seq = tokens.astype(np.int64)
     last = np.zeros(len(seq), bool)
     last[np.asarray(ends, np.int64) - 1] = True
     first = made = int(seq.max(initial=0)) + 1
-    rules: list[np.ndarray] = []
-    for _ in range(rounds):
-        if len(seq) < 2:
-            break
-        pairs = (seq[:-1] << 24) ^ seq[1:]
-        slot = (pairs * -7046029254386353131 >> (64 - _SLOTS)) & ((1 << _SLOTS) - 1)
-        # Each slot stands for one of the pairs that hash to it; the others may get it in a later round.
-        free = ~last[:-1]
-        kind = np.zeros(1 << _SLOTS, np.int64)
-        kind[slot[free]] = pairs[free]
-        free &= kind[slot] == pairs
-        counts = np.bincount(slot[free], minlength=1 << _SLOTS)
-        best = np.argpartition(-counts, rules_a_round)[:rules_a_round]
-        best = best[counts[best] >= least]
+    rules: list[np.ndarray] = [np.empty((0, 2), np.int64)]
+    while len(seq) > 1:
+        pairs = np.where(last[:-1], -1, seq[:-1] << 32 | seq[1:])
+        ordered = np.sort(pairs[pairs >= 0])
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        counts = np.diff(starts, append=len(ordered))
+        best = ordered[starts[counts >= least]]
         if not len(best):
             break
-        symbol = np.zeros(1 << _SLOTS, np.int64)
-        symbol[best] = made + np.arange(len(best))
-        new = symbol[slot] * free
-        at = np.flatnonzero(new)
-        new = new[at]
+        kind = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
+        at = np.flatnonzero(best[kind] == pairs)
         # Of overlapping pairs (neighbouring positions), every other one is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-        at, new = at[run % 2 == 0], new[run % 2 == 0]
-        seq[at], last[at] = new, last[at + 1]
+        at = at[run % 2 == 0]
+        used, rule = np.unique(kind[at], return_inverse=True)
+        seq[at], last[at] = made + rule, last[at + 1]
         kept = np.ones(len(seq), bool)
         kept[at + 1] = False
         seq, last = seq[kept], last[kept]
-        rules.append(np.stack([kind[best] >> 24, kind[best] & 0xFFFFFF], axis=1))
-        made += len(best)
-    return seq, np.flatnonzero(last) + 1, np.concatenate(rules) if rules else np.empty((0, 2), np.int64), first
+        rules.append(np.stack([best[used] >> 32, best[used] & 0xFFFFFFFF], axis=1))
+        made += len(used)
+    return seq, np.flatnonzero(last) + 1, np.concatenate(rules), first
 
 
 def rule_lengths(rules: np.ndarray, first: int) -> np.ndarray:

@@ -210,6 +210,20 @@ def test_packing_places_every_token_once(spark):
     assert max(bins.values()) <= 64 and len(bins) <= 1.1 * sum(bins.values()) / 64 + 3
 
 
+def test_compression_leaves_no_frequent_pair():
+    rng = np.random.default_rng(8)
+    for high in (2, 5, 300):
+        tokens, ends = rng.integers(0, high, 5000).astype(np.uint32), np.array([1, 40, 41, 3000, 5000])
+        symbols, cuts, rules, first = token_shards.compress(tokens, ends)
+        lengths = token_shards.rule_lengths(rules, first)
+        documents = np.split(symbols, cuts[:-1])
+        assert [token_shards.expand(d, rules, lengths, first).tolist() for d in documents] == [
+            d.tolist() for d in np.split(tokens, ends[:-1])]
+        pairs = Counter(pair for d in documents for pair in zip(d.tolist(), d.tolist()[1:]))
+        assert max(pairs.values()) < 8
+        assert len(symbols) < len(tokens) or high == 300
+
+
 def test_token_store_round_trip(spark, tmp_path):
     docs = sentences(9, 50, 300)
     path = tokenizer_file("word_bpe_49k.json")
