@@ -10,12 +10,12 @@ from sparkwell.functions.timecols import (
     local_to_epoch,
     parse_local_timestamp,
 )
-from sparkwell.functions.tails import chi2_upper_tail, log_gamma, normal_two_sided_p
+from sparkwell.functions.tails import chi2_upper_tail, log_gamma, normal_two_sided_p, poisson_upper_tail
 
 __all__ = [
     "round_even", "speed_kmh", "to_number",
     "format_percent", "trend_label",
     "calendar_parts", "epoch_to_local", "iso_weekday", "local_to_epoch",
     "parse_local_timestamp",
-    "chi2_upper_tail", "log_gamma", "normal_two_sided_p",
+    "chi2_upper_tail", "log_gamma", "normal_two_sided_p", "poisson_upper_tail",
 ]

@@ -44,3 +44,11 @@ def log_gamma(x: ColumnOrName) -> Column:
         F.reflect(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("logGamma"),
                   x.cast("double")).cast("double"),
     )
+
+
+def poisson_upper_tail(count: ColumnOrName, mean: ColumnOrName) -> Column:
+    """``P(X >= count)`` of a Poisson law with the given mean; null where the mean is null."""
+    count, mean = _col(count), _col(mean)
+    tail = F.reflect(F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaP"),
+                     count.cast("double"), mean.cast("double")).cast("double")
+    return F.when(mean.isNotNull(), F.when(count <= 0, 1.0).otherwise(tail))
