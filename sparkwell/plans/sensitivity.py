@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkwell.operators.exact import with_fisher_p_value
 from sparkwell.plans.cohort import (_CLEAN_PATIENTS_CTE, MIN_AGE, NO_CANCER, NO_FAMILY_HISTORY, STUDY_GROUPS,
-                                    _clean)
+                                    patient_clean)
 
 EXCLUSIONS = ["min_age", "no_history", "followup", "no_prevalent"]
 EXPOSURES = ["group", "indication"]
@@ -59,7 +59,7 @@ def sensitivity(clean: DataFrame) -> DataFrame:
 
 def cohort_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The link between colonoscopy and cancer under every choice of cohort and exposure."""
-    return sensitivity(_clean(spark, tables_dir))
+    return sensitivity(patient_clean(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) used by the tests; the exact p-value is tested on its own.
