@@ -219,3 +219,24 @@ def test_recurrence_edges(spark):
                               "fault_id bigint, vin string, dt date, start_time timestamp_ntz, down_t bigint")
     r = FA.recurrence(f).first()
     assert (r.faults, r.recurring_faults) == (5, 2)
+
+
+@pytest.mark.parametrize("job", [S.signal_flatten, S.fault_traces, S.fault_signal_stats, S.fault_signal_lead_up,
+                                 S.signal_fault_timeline])
+def test_no_job_groups_rows_per_second(spark, sf_dir, job):
+    """A task that groups by second holds every second of its runs at once."""
+    plan = job(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("collect_time" in line.split("]")[0] for line in grouped)
+
+
+def test_greatest_value_per_second_over_several_hours(spark):
+    nan = float("nan")
+    runs = [("a", 0, 9000, "x", 3590, 7210, 1.0), ("a", 0, 9000, "x", 3600, 3602, 5.0), ("a", 0, 9000, "x", 3601, 3603, nan),
+            ("a", 0, 9000, "y", 3601, 3602, float("-inf")), ("a", 1, 9000, "y", 3601, 3602, 2.0)]
+    df = spark.createDataFrame(runs, "vin string, arouse_time long, sleep_time long, sig_name string, val_start_time long, "
+                                     "val_end_time long, sig_val double")
+    rows = {(r.arouse_time, r.collect_time): (str(r.x), r.y) for r in S.flatten(df, ["x", "y"]).collect()}
+    expected = {(0, t): ("1.0", None) for t in range(3590, 7210)}
+    expected |= {(0, 3600): ("5.0", None), (0, 3601): ("nan", float("-inf")), (0, 3602): ("nan", None), (1, 3601): ("None", 2.0)}
+    assert rows == expected
