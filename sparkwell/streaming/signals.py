@@ -2,23 +2,22 @@
 twice; each micro-batch flattens its own runs into per-second maxima and writes them as
 the batch's folder. Readers take the maximum per (vin, cycle, second) and signal, so a
 late run raises a second's value exactly where it is larger, and a repeat changes
-nothing. Expansion happens per batch after the runs are partitioned by cycle and hour,
-as in the batch job.
+nothing. The table has one row per stretch of seconds over which no signal changes, and
+readers merge these stretches before they make rows per second, so that seconds are
+neither stored nor shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkwell.functions import epoch_to_local
 from sparkwell.operators.merge import read_batches, write_batch
-from sparkwell.plans.signals import CYCLE_COLS, DEFAULT_SIGNALS, flatten
+from sparkwell.plans.signals import DEFAULT_SIGNALS, merged_seconds, wide_stretches
 from sparkwell.session import new_work_dir
 from sparkwell.streaming.common import run_available, stream_files, table_files
 
-_WIDE_SCHEMA = ", ".join(["vin string", "arouse_time bigint", "sleep_time bigint", "collect_time bigint",
+_WIDE_SCHEMA = ", ".join(["vin string", "arouse_time bigint", "sleep_time bigint", "_lo bigint", "_hi bigint",
                           *[f"{s} double" for s in DEFAULT_SIGNALS]])
 
 
@@ -28,7 +27,7 @@ def start_signal_flatten(spark: SparkSession, landing_dir: str, table_root: str,
     source = stream_files(spark, landing_dir, "signals", pattern, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(flatten(batch).drop("collect_datetime"), table_root, batch_id)
+        write_batch(wide_stretches(batch), table_root, batch_id)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -37,9 +36,7 @@ def start_signal_flatten(spark: SparkSession, landing_dir: str, table_root: str,
 
 def read_wide(spark: SparkSession, table_root: str) -> DataFrame:
     """The per-second wide frame: per key and signal, the maximum over all batches."""
-    parts = read_batches(spark, table_root, _WIDE_SCHEMA)
-    wide = parts.groupBy(*CYCLE_COLS, "collect_time").agg(*[F.max(s).alias(s) for s in DEFAULT_SIGNALS])
-    return wide.withColumn("collect_datetime", epoch_to_local("collect_time"))
+    return merged_seconds(read_batches(spark, table_root, _WIDE_SCHEMA))
 
 
 def signal_stream_flatten(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

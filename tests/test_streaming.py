@@ -104,6 +104,18 @@ def test_signal_stream_equals_batch(spark, odd_dir, work):
     assert_same_rows(_rows(SS.read_wide(spark, f"{work}/s")), _rows(S.flatten(signals)))
 
 
+def test_signal_stream_stores_stretches_and_merges_late_runs(spark, work):
+    runs = "vin string, sig_name string, sig_val double, arouse_time long, sleep_time long, val_start_time long, val_end_time long, dt date"
+    for value, lo, hi in ((1.0, 0, 3600), (2.0, 100, 200)):
+        row = spark.createDataFrame([("v", "veh_spd_kph", value, 0, 3600, lo, hi, None)], runs)
+        row.coalesce(1).write.mode("append").parquet(f"{work}/in")
+    run_available(SS.start_signal_flatten(spark, f"{work}/in", f"{work}/t", f"{work}/ck", pattern="*.parquet",
+                                          max_files_per_trigger=1))
+    assert spark.read.parquet(f"{work}/t").count() == 2
+    found = {r.collect_time: r.veh_spd_kph for r in SS.read_wide(spark, f"{work}/t").collect()}
+    assert found == {t: 2.0 if 100 <= t < 200 else 1.0 for t in range(3600)}
+
+
 def test_registered_stream_jobs_run(spark, sf_dir):
     assert ST.trip_stream_ingest(spark, sf_dir).count() == T.trip_ingest(spark, sf_dir).count()
     assert SF.fault_stream_daily_counts(spark, sf_dir).count() > 0
