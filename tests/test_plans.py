@@ -55,6 +55,16 @@ def test_signal_expansion_shuffles_runs_not_seconds(spark, sf_dir):
     assert parts[0].count("Generate") == 2 and "HashAggregate" in parts[0]
 
 
+@pytest.mark.parametrize("job", [signals.fault_signal_lead_up, signals.fault_signal_stats])
+def test_runs_pass_fault_windows_unsorted(spark, sf_dir, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many faults
+    try:
+        text = plan_text(job(spark, sf_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_signal_coverage_shuffles_runs_once(spark, sf_dir):
     # the pieces of every hour, then one row of sums per hour
     assert len(shuffles(signals.signal_coverage(spark, sf_dir))) == 3
