@@ -3,10 +3,12 @@ runs, and the jobs built on them against reference SQL."""
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwell.operators import intervals
 from sparkwell.operators.intervals import active_counts, disjoint_runs, value_at
 from sparkwell.plans import damper, signals
 from tests.conftest import assert_same_rows, check_against_sql
@@ -67,6 +69,14 @@ def test_compaction_shuffles_runs_twice_and_never_expands_them(spark, sf_dir):
         ("a", 0, 5, 1.0), ("a", 5, 6, 2.0), ("a", 6, year, 1.0)]
 
 
+def test_tasks_grow_with_the_table(spark, sf_dir, monkeypatch):
+    runs = spark.read.parquet(f"{sf_dir}/signals.parquet")
+    monkeypatch.setattr(intervals, "TASK_ROWS", tasks_rows := runs.count() // 20)
+    plan = signals.compact(runs)._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)]
+    assert len(dealt) == 2 and min(dealt) >= runs.count() // tasks_rows
+
+
 def test_value_at_the_ends_of_runs(spark):
     rows = made_up_runs(5, 40)
     seconds = by_second(rows)
