@@ -14,6 +14,10 @@ from sparkwell.plans.trips import COUNTERS, TRUE_RATE_NAMES, clean_trips, vehicl
 from sparkwell.sources.tables import read_table
 
 
+# Vehicles whose rates one task holds while groups are sought.
+TASK_VEHICLES = 50_000
+
+
 def usage_rates(usage: DataFrame) -> DataFrame:
     """Each counter per 100 km of the vehicles that have driven at all."""
     return usage.where("total_km > 0").select(
@@ -41,7 +45,9 @@ def usage_groups(rates: DataFrame, k: int = 4, starts: int = 10) -> DataFrame:
     kept in memory between the passes, or computed again where an executor is lost.
     """
     profiles, scaled = standardised(rates, TRUE_RATE_NAMES)
-    profiles = profiles.withColumn("_profile", array_to_vector(F.array(*scaled))).persist()
+    # Every pass sends a result per task to the driver, so tasks are as few as the vehicles allow.
+    profiles = (profiles.withColumn("_profile", array_to_vector(F.array(*scaled)))
+                        .repartition(-(-rates.count() // TASK_VEHICLES) or 1).persist())
     wanted = min(k, profiles.select(*scaled).distinct().limit(k).count())
     if wanted < 2:
         return profiles.select("vin", F.lit(0).alias("grp"), *TRUE_RATE_NAMES)

@@ -50,3 +50,8 @@ def test_planted_kinds_and_few_profiles(spark):
     for k, groups in ((5, 3), (3, 3), (2, 2), (1, 1)):
         assert len({r.grp for r in U.usage_groups(spark.createDataFrame(same, RATES), k).collect()}) == groups
     assert U.usage_groups(spark.createDataFrame([], RATES)).collect() == []
+
+
+def test_few_vehicles_make_few_tasks(spark):
+    rows = [(str(i), *[float(i % 7)] * 6) for i in range(60)]
+    assert U.usage_groups(spark.createDataFrame(rows, RATES).repartition(20), 3).rdd.getNumPartitions() == 1
