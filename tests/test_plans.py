@@ -3,9 +3,12 @@ signal expansion shuffles compact runs only."""
 
 import contextlib
 import io
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkwell.operators import intervals
 from sparkwell.plans import association, cohort, cycles, damper, faults, kpi, signals, trips
 
 
@@ -55,6 +58,16 @@ def test_signal_expansion_shuffles_runs_not_seconds(spark, sf_dir):
     assert parts[0].count("Generate") == 2 and "HashAggregate" in parts[0]
 
 
+@pytest.mark.parametrize("job", [signals.signal_flatten, signals.signal_fault_timeline])
+def test_signal_frames_are_dealt_by_the_size_of_the_table(spark, sf_dir, monkeypatch, job):
+    monkeypatch.setattr(intervals, "TASK_ROWS", 5_000)
+    rows = spark.read.parquet(f"{sf_dir}/signals.parquet").where(F.col("sig_name").isin(signals.DEFAULT_SIGNALS)
+                                                                 & F.col("sig_val").isNotNull()
+                                                                 & (F.col("val_end_time") > F.col("val_start_time"))).count()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_text(job(spark, sf_dir)))]
+    assert max(dealt) >= rows // 5_000 > 8
+
+
 @pytest.mark.parametrize("job", [signals.fault_signal_lead_up, signals.fault_signal_stats])
 def test_runs_pass_fault_windows_unsorted(spark, sf_dir, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many faults
