@@ -34,27 +34,32 @@ def compress(tokens: np.ndarray, ends: np.ndarray, least: int = 8) -> tuple[np.n
     last[np.asarray(ends, np.int64) - 1] = True
     first = made = int(seq.max(initial=0)) + 1
     rules: list[np.ndarray] = [np.empty((0, 2), np.int64)]
-    while len(seq) > 1:
-        pairs = np.where(last[:-1], -1, seq[:-1] << 32 | seq[1:])
-        ordered = np.sort(pairs[pairs >= 0])
+    # A round leaves no frequent pair of the symbols it began with, so the next one counts only pairs with a new symbol.
+    places = np.flatnonzero(~last[:-1])
+    while len(places):
+        pairs = seq[places] << 32 | seq[places + 1]
+        ordered = np.sort(pairs)
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         counts = np.diff(starts, append=len(ordered))
         best = ordered[starts[counts >= least]]
         if not len(best):
             break
         kind = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
-        at = np.flatnonzero(best[kind] == pairs)
+        frequent = best[kind] == pairs
+        at, kind = places[frequent], kind[frequent]
         # Of overlapping pairs (neighbouring positions), every other one is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))
-        at = at[run % 2 == 0]
-        used, rule = np.unique(kind[at], return_inverse=True)
-        seq[at], last[at] = made + rule, last[at + 1]
+        at, kind = at[run % 2 == 0], kind[run % 2 == 0]
+        used = np.bincount(kind, minlength=len(best)) > 0
+        seq[at], last[at] = made + (np.cumsum(used) - 1)[kind], last[at + 1]
         kept = np.ones(len(seq), bool)
         kept[at + 1] = False
         seq, last = seq[kept], last[kept]
         rules.append(np.stack([best[used] >> 32, best[used] & 0xFFFFFFFF], axis=1))
-        made += len(used)
+        new = seq >= made
+        places = np.flatnonzero((new[:-1] | new[1:]) & ~last[:-1])
+        made += int(used.sum())
     return seq, np.flatnonzero(last) + 1, np.concatenate(rules), first
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -35,6 +36,8 @@ class ChunkTokenizer:
         self._cache: dict[str, bytes] = {}
         # A tokenizer that ignores case needs each word once only.
         self._folds = self._tokenizer.encode("A B").ids == self._tokenizer.encode("a b").ids
+        # One that also drops the spaces has nothing to do for a lower-case word but merge its letters.
+        self._merge = self._tokenizer.model.tokenize if self._folds and self._tokenizer.encode(" ").ids == [] else None
         self._max_chunks = max_chunks
 
     def encode(self, text: str) -> np.ndarray:
@@ -64,9 +67,16 @@ class ChunkTokenizer:
             if len(stem) < len(unit) and stem[-1:].lower()[-1:].isalpha():  # lower-cased, a letter may end in a mark
                 stems[unit] = stem
         needed = units.difference(stems).union(stems.values(), (unit[len(stem):] for unit, stem in stems.items()))
-        new = [unit for unit in needed if unit not in cache]
-        fresh = {unit: np.array(e.ids, np.uint32).tobytes()
-                 for unit, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        new, fresh = [], {}
+        for unit in needed:
+            if unit not in cache:
+                if self._merge and (word := unit.lstrip()).isalpha() and word.isascii() and word.islower():
+                    fresh[unit] = array("I", [token.id for token in self._merge(word)]).tobytes()
+                else:
+                    new.append(unit)
+        if new:
+            fresh |= {unit: array("I", e.ids).tobytes()
+                      for unit, e in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False))}
         known = {**{unit: cache[unit] for unit in needed if unit in cache}, **fresh}
         fresh |= {unit: known[stem] + known[unit[len(stem):]] for unit, stem in stems.items()}
         if len(cache) < self._max_chunks:
