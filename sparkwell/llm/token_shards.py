@@ -22,6 +22,31 @@ STORE = ("shard bigint, n_tokens array<bigint>, ends array<bigint>, first_rule b
          "rules binary, lengths binary")
 
 
+def _find(known: np.ndarray, pairs: np.ndarray, bits: int = 18) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``pairs`` has one of the sorted ``known`` pairs, and which.
+
+    A table by hash answers for all but the few known pairs that share a slot with another;
+    only what falls into such slots is searched for.
+    """
+    def slot(pair: np.ndarray) -> np.ndarray:
+        return (pair * np.int64(-7046029254386353131)).view(np.uint64) >> np.uint64(64 - bits)
+
+    own, slots, which = slot(known), slot(pairs), np.arange(len(known), dtype=np.int32)
+    table = np.zeros(1 << bits, np.int32)
+    table[own] = which
+    kind = table[slots]
+    found = known[kind] == pairs
+    lost = np.flatnonzero(table[own] != which)
+    if len(lost):
+        shared = np.zeros(1 << bits, bool)
+        shared[own[lost]] = True
+        rest = np.flatnonzero(shared[slots] & ~found)
+        kind[rest] = lost[np.minimum(np.searchsorted(known[lost], pairs[rest]), len(lost) - 1)]
+        found[rest] = known[kind[rest]] == pairs[rest]
+    at = np.flatnonzero(found)
+    return at, kind[at]
+
+
 def compress(tokens: np.ndarray, ends: np.ndarray, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Replace frequent pairs of neighbouring symbols by new symbols until none is frequent.
 
@@ -44,9 +69,8 @@ def compress(tokens: np.ndarray, ends: np.ndarray, least: int = 8) -> tuple[np.n
         best = ordered[starts[counts >= least]]
         if not len(best):
             break
-        kind = np.minimum(np.searchsorted(best, pairs), len(best) - 1)
-        frequent = best[kind] == pairs
-        at, kind = places[frequent], kind[frequent]
+        frequent, kind = _find(best, pairs)
+        at = places[frequent]
         # Of overlapping pairs (neighbouring positions), every other one is replaced.
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         run = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))

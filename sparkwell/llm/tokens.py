@@ -10,7 +10,23 @@ from array import array
 import numpy as np
 
 PUNCTUATION = ".,;:!?%$&*#"
-_UNIT = re.compile(r"\s*\S+|\s+")
+# To the tokenizers, the control characters 1C to 1F aren't white space.
+_UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# The lower-case letters of western European texts beyond a to z.
+LETTERS = [c for c in bytes(i for i in range(128, 256) if i not in (0x81, 0x8D, 0x8F, 0x90, 0x9D)).decode("cp1252")
+           if c.isalpha() and c == c.lower()]
+
+
+def _is_western(text: str) -> bool:
+    """Whether ``text`` has only characters of western European texts, none of which combine
+    with others or change case by their place in a word."""
+    if text.isascii():
+        return True
+    try:
+        text.encode("cp1252")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,16 +52,23 @@ class ChunkTokenizer:
         self._cache: dict[str, bytes] = {}
         # A tokenizer that ignores case needs each word once only.
         self._folds = self._tokenizer.encode("A B").ids == self._tokenizer.encode("a b").ids
-        # One that also drops the spaces has nothing to do for a lower-case word but merge its letters.
-        self._merge = self._tokenizer.model.tokenize if self._folds and self._tokenizer.encode(" ").ids == [] else None
+        # One that also drops white space has nothing to do for a lower-case word but merge its letters.
+        self._merge = self._tokenizer.model.tokenize if self._folds and self._tokenizer.encode(" \n").ids == [] else None
+        # The model knows letters beyond ASCII by the characters that stand for their bytes.
+        self._letters = {ord(c): "".join(piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(c))
+                         for c in LETTERS} if self._merge else {}
         self._max_chunks = max_chunks
+        self._ending = functools.lru_cache(10_000)(
+            lambda marks: array("I", self._tokenizer.encode(marks, add_special_tokens=False).ids).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers, without special tokens added."""
         if not text:
             return np.empty(0, np.uint32)
-        if self._folds and text.isascii() and "<|" not in text:  # special tokens keep their case
+        if self._folds and "<|" not in text and _is_western(text):  # special tokens keep their case
             text = text.lower()
+            if self._merge and not any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() takes them for white space
+                return self._encode_words(text.split())
         if "  " in text or text[0] == " " or text[-1] == " ":
             units = _UNIT.findall(text)
         else:
@@ -58,6 +81,34 @@ class ChunkTokenizer:
             found = [fresh[unit] if ids is None else ids for unit, ids in zip(units, found)]
         return np.frombuffer(b"".join(found), np.uint32)
 
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        """Ids of lower-case ``words`` that white space separates."""
+        cache, merge = self._cache, self._merge
+        found = list(map(cache.get, words))
+        if None in found:
+            new = {words[i] for i, ids in enumerate(found) if ids is None}
+            fresh: dict[str, bytes] = {}
+            others = []
+            for word in new:
+                # Punctuation after a word is encoded apart, as the tokenizer splits there too.
+                stem = word.rstrip(PUNCTUATION)
+                if not stem.isalpha():
+                    others.append(word)
+                    continue
+                ids = cache.get(stem) if len(stem) < len(word) else None
+                if ids is None:
+                    letters = stem if stem.isascii() else stem.translate(self._letters)
+                    ids = fresh[stem] = array("I", [token.id for token in merge(letters)]).tobytes()
+                if len(stem) < len(word):
+                    fresh[word] = ids + self._ending(word[len(stem):])
+            if others:
+                fresh.update((word, array("I", e.ids).tobytes()) for word, e in zip(
+                    others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)))
+            found = [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
+            if len(cache) < self._max_chunks:
+                cache.update(fresh)
+        return np.frombuffer(b"".join(found), np.uint32)
+
     def _encode_new(self, units: set[str]) -> dict[str, bytes]:
         """Ids of chunks that the cache lacks; punctuation after a letter is encoded apart,
         as the tokenizers split there too, so that a word is encoded once for all its endings."""
@@ -70,7 +121,7 @@ class ChunkTokenizer:
         new, fresh = [], {}
         for unit in needed:
             if unit not in cache:
-                if self._merge and (word := unit.lstrip()).isalpha() and word.isascii() and word.islower():
+                if self._merge and (word := unit.lstrip(" \t\r\n")).isalpha() and word.isascii() and word.islower():
                     fresh[unit] = array("I", [token.id for token in self._merge(word)]).tobytes()
                 else:
                     new.append(unit)

@@ -196,6 +196,19 @@ def test_chunk_tokenizer_on_letters_that_change_case():
     assert [chunks.encode(t).tolist() for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_chunk_tokenizer_on_western_letters():
+    path = tokenizer_file("word_bpe_49k.json")
+    plain, chunks, rng = Tokenizer.from_file(path), ChunkTokenizer(path), random.Random(6)
+    texts = ["".join(rng.choices("aÉéßÿŸŠœºµˆ“’€×÷ \n\t\xa0\x1c\x85.,!'s1²", k=12)) for _ in range(5000)]
+    assert [chunks.encode(t).tolist() for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_chunk_tokenizer_encodes_a_word_once_for_all_its_forms():
+    chunks = ChunkTokenizer(tokenizer_file("word_bpe_49k.json"))
+    assert len(set(chunks.encode("Été\nété ÉTÉ\tété").tolist())) * 4 == len(chunks.encode("Été\nété ÉTÉ\tété"))
+    assert list(chunks._cache) == ["été"]
+
+
 def test_packing_places_every_token_once(spark):
     docs = sentences(8, 50, 400)
     path = tokenizer_file("byte_bpe_50k.json")
@@ -224,6 +237,15 @@ def test_compression_leaves_no_frequent_pair():
         assert len(symbols) < len(tokens) or high == 300
 
 
+def test_pairs_are_found_though_they_share_slots():
+    rng = np.random.default_rng(3)
+    known = np.unique(rng.integers(0, 1 << 50, 300))
+    pairs = np.concatenate([rng.choice(known, 2000), rng.integers(0, 1 << 50, 2000)])
+    at, kind = token_shards._find(known, pairs, bits=4)
+    assert at.tolist() == np.flatnonzero(np.isin(pairs, known)).tolist()
+    assert (known[kind] == pairs[at]).all()
+
+
 def test_token_store_round_trip(spark, tmp_path):
     docs = sentences(9, 50, 300)
     path = tokenizer_file("word_bpe_49k.json")
