@@ -42,6 +42,15 @@ def test_expand_seconds_law(spark):
     assert expand_seconds(df, "s", "e").count() == 5 + 0 + 0 + 1
 
 
+def test_seconds_of_one_file_or_one_run_are_made_by_all_tasks(spark):
+    many = spark.range(0, 4000, 1, 1).selectExpr("id as s", "id + 50 as e")
+    one = spark.range(0, 1, 1, 1).selectExpr("id as s", "id + 3600 * 1000 as e")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for df, seconds in ((many, 200_000), (one, 3_600_000)):
+        made = [r["count"] for r in expand_seconds(df, "s", "e").groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(made) == seconds and len(made) == tasks and max(made) < 2 * seconds / tasks
+
+
 def test_latest_per_key_keeps_greatest(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, None), ("a", 2, "z")],
                                "k string, seq long, v string")
