@@ -2,6 +2,7 @@
 signal expansion shuffles compact runs only."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -78,6 +79,29 @@ def test_runs_pass_fault_windows_unsorted(spark, sf_dir, job):
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
 
 
+def few_runs_and_many_faults(spark, down_t: int):
+    """Five runs of ten seconds, and 400 faults that start with the first."""
+    day = dt.date(1970, 1, 1)
+    runs = spark.createDataFrame([("V", "a", 1.0 * i, 0, 50, 10 * i, 10 * i + 10, day) for i in range(5)],
+                                 "vin string, sig_name string, sig_val double, arouse_time long, sleep_time long, "
+                                 "val_start_time long, val_end_time long, dt date")
+    faults = spark.createDataFrame([(i, "V", day, dt.datetime(1970, 1, 1, 8), down_t) for i in range(400)],
+                                   "fault_id long, vin string, dt date, start_time timestamp_ntz, down_t long")
+    return faults, runs
+
+
+def test_fault_traces_are_dealt_by_the_number_of_matches(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "TASK_ROWS", 100)
+    text = plan_text(signals.fault_traces_of(*few_runs_and_many_faults(spark, 60), ["a"]))
+    assert max(int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", text)) == 400 * 5 // 100
+
+
+def test_long_faults_meet_runs_only_where_they_may_begin(spark):
+    # the faults last for more hours than an array can hold
+    traces = signals.fault_traces_of(*few_runs_and_many_faults(spark, 10 ** 14), ["a"])
+    assert traces.groupBy("fault_id").count().where("count = 50").count() == 400
+
+
 def test_signal_coverage_shuffles_runs_once(spark, sf_dir):
     # the pieces of every hour, then one row of sums per hour
     assert len(shuffles(signals.signal_coverage(spark, sf_dir))) == 3
