vehicle_day_mart: read each trip's start time with one cast

Symptom: vehicle_day_mart spent much of its CPU time in the scan of the trip log, before anything was grouped.
Evidence: the scan stage took 8 of 21 JVM CPU seconds over 1.6 million trips. Start times were cut into six fields, each turned into a number, and this for the filter and again for the result.
Fix: the text is still tested for its shape, then cast to a time as a whole. Times and nulls come out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 308 s, shuffle 0.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1306 -> 788 s, shuffle 3.46 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.68 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 714 -> 272 s, shuffle 0.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -21,24 +21,18 @@ LOCAL_TZ = "+08:00"
 def _epoch_ntz() -> Column:
     return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
-_LOCAL_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_LOCAL_TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 
 
 def parse_local_timestamp(c: ColumnOrName) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text into ``timestamp_ntz``; anything else gives null.
 
-    One pattern test guards the shape; the fields are then fixed substrings, and an
-    impossible date or time (such as February 30) gives null, not an error.
+    One pattern test guards the shape, since a cast also reads other forms; an impossible date
+    or time (such as February 30) gives null, not an error. The pattern lets a line break follow
+    the text, so only the 19 characters of the time itself are cast.
     """
     c = _col(c)
-
-    def field(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).try_cast("int")
-    return F.when(
-        c.rlike(_LOCAL_TS_PATTERN),
-        F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
-                                 field(18, 2)),
-    )
+    return F.when(c.rlike(_LOCAL_TS_PATTERN), F.substring(c, 1, 19).try_cast("timestamp_ntz"))
 
 
 def iso_weekday(ts: ColumnOrName) -> Column:

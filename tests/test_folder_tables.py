@@ -30,6 +30,18 @@ def test_second_sixty_is_no_time(spark):
     assert [r[0] is None for r in rows.select(parse_local_timestamp("t")).collect()] == [False, True]
 
 
+def test_only_whole_local_times_are_read(spark):
+    whole = {"2024-02-29 23:59:59": "2024-02-29 23:59:59", "0000-01-01 00:00:00": "0000-01-01 00:00:00",
+             "2024-03-10 02:30:15\n": "2024-03-10 02:30:15", "2024-03-10 02:30:15\u2028": "2024-03-10 02:30:15"}
+    others = [None, "", "2023-02-29 10:00:00", "2024-13-01 10:00:00", "2024-03-10 24:00:00", "2024-03-10", "2024-3-10 2:30:15",
+              "2024-03-10T02:30:15", "2024-03-10 02:30:15Z", "2024-03-10 02:30:15.5", " 2024-03-10 02:30:15", "2024-03-10 02:30:15 "]
+    rows = spark.createDataFrame([(t,) for t in [*whole, *others]], "t string")
+    time = parse_local_timestamp("t")
+    found = rows.select("t", time.cast("string").alias("time")).collect()
+    assert {r.t: r.time for r in found} == whole | dict.fromkeys(others)
+    assert str(time).count("substring") == 1  # the text is read once, not field by field
+
+
 def test_csv_keeps_fractions_of_a_second(spark, tmp_path):
     rows = spark.sql("SELECT 0 AS row_index, timestamp_ntz'2024-01-01 12:00:00.25' AS a, timestamp_ntz'2024-01-01 12:00:00' AS b")
     export_csv(rows, f"{tmp_path}/out")
