vehicle_day_mart: write each day's rows together, not a file per task

Symptom: writing the vehicle-day table and reading it back took about as much time in tasks as working it out.
Evidence: every task wrote a file for every day, up to 12 small files a day for three months, and the reader then needed 274 tasks for 125,476 rows.
Fix: rows of a day are brought together before the write. Adaptive execution joins small days into a task and splits large ones, so a busy day doesn't land whole in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 750 -> 308 s, shuffle 0.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1306 -> 788 s, shuffle 3.46 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.68 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 714 -> 272 s, shuffle 0.52 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -44,9 +44,13 @@ def vehicle_days(clean: DataFrame, cycles: DataFrame, faults: DataFrame, start=N
 
 
 def write_days(days: DataFrame, root: str, start=None, end=None) -> None:
-    """Store ``days`` in the table at ``root`` in place of all its days from ``start`` to ``end``."""
+    """Store ``days`` in the table at ``root`` in place of all its days from ``start`` to ``end``.
+
+    Rows of a day are brought together first, so that not every task writes a small file for every
+    day; adaptive execution still splits a large day over several tasks.
+    """
     run = time.time_ns()
-    days.write.partitionBy("dt").parquet(f"{root}/days/run={run}")
+    days.hint("rebalance", F.col("dt")).write.partitionBy("dt").parquet(f"{root}/days/run={run}")
     marker = days.sparkSession.range(1).select(F.lit(run).alias("run"), F.lit(start).cast("date").alias("start"),
                                                F.lit(end).cast("date").alias("end"))
     marker.coalesce(1).write.parquet(f"{root}/refreshes/{run}")

@@ -93,3 +93,12 @@ def test_a_refresh_replaces_its_days_only(spark, tmp_path):
     V.write_days(days(("C", 1, 5)), root, day + dt.timedelta(days=1), day + dt.timedelta(days=2))
     days(("Z", 0, 9)).write.partitionBy("dt").parquet(f"{root}/days/run=1")  # a refresh that broke off
     assert sorted((r.vin, r.dt.day, r.trips) for r in V.read_days(spark, root).collect()) == [("A", 1, 1), ("C", 2, 5)]
+
+
+def test_a_refresh_writes_one_file_a_day(spark, tmp_path):
+    root = tmp_path / "mart"
+    days = spark.range(6000).selectExpr("concat('V', id) AS vin", "date_add(date'2024-01-01', CAST(id % 30 AS int)) AS dt",
+                                        *[f"CAST(id AS {t}) AS {m}" for m, t in V.MEASURES.items()])
+    V.write_days(days.repartition(8, "vin"), str(root))
+    assert len(list(root.glob("days/run=*/dt=*/part-*.parquet"))) == 30  # not one for every task and day
+    assert_same_rows(V.read_days(spark, str(root)).collect(), days.collect())
