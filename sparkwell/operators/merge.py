cycle_merge: write a batch's rows of a day together, not a file per task

Symptom: cycle_merge spent nearly all its CPU time on writing the cycle table and reading it back, for few rows.
Evidence: the write took 3 and the read 4 of 7.6 JVM CPU seconds for 13,994 cycles. Every task wrote a file for every day it had, up to 12 small files a day for three months, and the reader then needed 274 tasks.
Fix: rows of a day are brought together before a batch is written in folders by day. Adaptive execution joins small days into a task and splits large ones, so a batch with a single busy day is still spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 161 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 755 -> 228 s, shuffle 0.06 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 632 -> 169 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -22,8 +22,11 @@ BATCH_COLUMN = "batch_id"
 
 def write_batch(df: DataFrame, root: str, batch_id: int | str, by: Sequence[str] = ()) -> str:
     """Write ``df`` as batch ``batch_id`` of the table at ``root`` (replacing a previous attempt), in a
-    folder per value of the ``by`` columns."""
+    folder per value of the ``by`` columns. Adaptive execution, where it is on, brings the rows of a folder
+    together first, so that not every task writes a small file into every folder."""
     path = f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    if by:
+        df = df.hint("rebalance", *[F.col(c) for c in by])
     df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return path
 

@@ -1,6 +1,7 @@
 """Streaming jobs: final tables equal the batch results, across several landing files,
 late and repeated rows, and a stop/restart in the middle."""
 
+import glob
 import os
 import tempfile
 
@@ -84,6 +85,15 @@ def test_cycle_merge_equals_dedup(spark, odd_dir, work):
     assert_same_rows(_rows(SC.read_cycles(spark, f"{work}/c")), _rows(C.dedup_cycles(cycles)))
 
 
+def test_cycle_merge_writes_one_file_a_day(spark, sf_dir, work):
+    from sparkwell.streaming.common import table_files
+    run_available(SC.start_cycle_merge(spark, table_files(sf_dir, "cycles"), f"{work}/c", f"{work}/ck", pattern="*"))
+    cycles = spark.read.parquet(f"{sf_dir}/cycles.parquet")
+    days = cycles.select("dt").distinct().count()
+    assert cycles.count() > days > 10
+    assert len(glob.glob(f"{work}/c/batch_id=0/dt=*/part-*.parquet")) == days  # not one for every task and day
+
+
 def test_a_micro_batch_reads_its_days_only(spark, odd_dir, work):
     from sparkwell.operators.merge import read_days_of, write_batch
     cycles = spark.read.parquet(f"{odd_dir}/cycles.parquet")
