fault_stream_daily_counts: write changed vehicle-days in ranges of days

Symptom: fault_stream_daily_counts spent nearly all its CPU time on writing the changed vehicle-days and reading them back.
Evidence: the write took 3 and the read 3 of 5.9 JVM CPU seconds for 11,423 vehicle-days. Every task wrote a file for every day, up to 12 small files a day for three months, and the reader then needed 274 tasks.
Fix: changed vehicle-days are dealt to tasks in ranges of day and vehicle before they are written. A task writes to few days, and a busy day is spread over several tasks. This doesn't need adaptive execution, which is off in a stream with state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 598 -> 216 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.01 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 639 -> 286 s, shuffle 0.02 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 809 -> 197 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.01 GB, longest task 14 -> 2 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -33,7 +33,8 @@ def start_daily_counts(spark: SparkSession, landing_dir: str, table_root: str, c
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("dt", "vin", F.col("count").alias("n")).persist()
-        write_batch(changed, pairs_root, batch_id, by=["dt"])
+        # Adaptive execution is off in a stream with state. In ranges, a task writes to few days and a busy day has several tasks.
+        write_batch(changed.repartitionByRange("dt", "vin"), pairs_root, batch_id, by=["dt"])
         current = read_days_of(spark, pairs_root, PAIR_SCHEMA, changed).groupBy("dt", "vin").agg(F.max("n").alias("n"))
         daily = current.groupBy("dt").agg(F.sum("n").cast("long").alias("faults"),
                                           F.count(F.lit(1)).alias("vehicles"))

@@ -94,6 +94,21 @@ def test_cycle_merge_writes_one_file_a_day(spark, sf_dir, work):
     assert len(glob.glob(f"{work}/c/batch_id=0/dt=*/part-*.parquet")) == days  # not one for every task and day
 
 
+def test_daily_counts_write_few_files_and_split_a_busy_day(spark, work):
+    # 30 days of 40 vehicles, a day with 1,200 more, faults without a vehicle, and every fault twice
+    faults = spark.range(2400).selectExpr(
+        "id AS fault_id", "CASE WHEN id < 1200 THEN concat('V', id % 40) WHEN id % 100 > 0 THEN concat('W', id) END AS vin",
+        "date_add(date'2024-01-01', CAST(if(id < 1200, id / 40, 7) AS int)) AS dt", "timestamp_ntz'2024-01-01 10:00:00' AS start_time",
+        "1L AS down_t")
+    faults.unionAll(faults).coalesce(1).write.parquet(f"{work}/in")
+    run_available(SF.start_daily_counts(spark, f"{work}/in", f"{work}/d", f"{work}/ck", pattern="*.parquet"))
+    files = glob.glob(f"{work}/d/pairs/batch_id=0/dt=*/part-*.parquet")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 30 < len(files) < 30 + tasks and sum("dt=2024-01-08" in f for f in files) > 1
+    assert {r.dt.day: (r.faults, r.vehicles) for r in SF.read_daily(spark, f"{work}/d").collect()} == {
+        day: (80, 40) if day != 8 else (2480, 40 + 1188 + 1) for day in range(1, 31)}
+
+
 def test_a_micro_batch_reads_its_days_only(spark, odd_dir, work):
     from sparkwell.operators.merge import read_days_of, write_batch
     cycles = spark.read.parquet(f"{odd_dir}/cycles.parquet")
