cycle_merge: start no Python workers for a table that has no rows yet

Symptom: the first batch of cycle_merge used Python on the executors, though nothing in it needs Python.
Evidence: a cycle table without batches was made from an empty Python list. Spark didn't see that it was empty, read it through Python workers and joined the first batch with it.
Fix: the empty table is marked as having no rows, so the planner leaves out the read and the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 161 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.02 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 755 -> 228 s, shuffle 0.06 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 632 -> 169 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.02 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -33,7 +33,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int | str, by: Sequence[str]
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All rows of all batches under ``root`` with the columns of ``schema``; empty if none."""
-    empty = spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], schema).limit(0)  # so that the planner knows: it drops joins with it and runs no Python
     try:
         df = spark.read.parquet(root)
         df.schema

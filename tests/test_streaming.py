@@ -109,6 +109,16 @@ def test_daily_counts_write_few_files_and_split_a_busy_day(spark, work):
         day: (80, 40) if day != 8 else (2480, 40 + 1188 + 1) for day in range(1, 31)}
 
 
+def test_a_table_without_batches_costs_no_join(spark, work):
+    from sparkwell.operators.merge import read_batches
+    none = read_batches(spark, f"{work}/none", "id long, seen long")
+    joined = spark.range(3).join(none, "id", "left")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "ExistingRDD" not in plan
+    assert_same_rows(_rows(joined), [(0, None), (1, None), (2, None)])
+    assert none.dtypes == [("id", "bigint"), ("seen", "bigint")] and none.count() == 0
+
+
 def test_a_micro_batch_reads_its_days_only(spark, odd_dir, work):
     from sparkwell.operators.merge import read_days_of, write_batch
     cycles = spark.read.parquet(f"{odd_dir}/cycles.parquet")
